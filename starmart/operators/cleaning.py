@@ -47,7 +47,7 @@ def with_status(lines: DataFrame) -> DataFrame:
 
 def clean_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Clean file lines (with file attributes attached) of one feed."""
-    cols = [n for n, _ in FEED_COLUMNS[feed] if n != "id"]
+    cols = [n for n, _ in FEED_COLUMNS[feed] if n not in ("id", "status")]
     out = with_status(first_line_per_key(lines))
     return out.select(*FILE_COLUMNS, *cols, "status")
 
