@@ -36,12 +36,12 @@ DIMENSION_KEYS = {
 
 def item_candidates(orders: DataFrame) -> DataFrame:
     """Distinct (item_id, item_name) pairs; names compare exactly."""
-    return orders.groupBy("item_id", "item_name").agg()
+    return orders.select("item_id", "item_name").distinct()
 
 
 def city_candidates(orders: DataFrame) -> DataFrame:
     """Distinct (city_id, city_name) pairs; names compare exactly."""
-    return orders.groupBy("city_id", "city_name").agg()
+    return orders.select("city_id", "city_name").distinct()
 
 
 def customer_candidates(orders: DataFrame) -> DataFrame:
@@ -98,7 +98,8 @@ def admission_history(visible: DataFrame, key: Column, group: list[str],
     was admitted.
     """
     values = values or {}
-    per_day = visible.groupBy(*group, "day").agg(*[c.alias(n) for n, c in values.items()])
+    aggs = [c.alias(n) for n, c in values.items()] or [F.count(F.lit(1)).alias("_lines")]
+    per_day = visible.groupBy(*group, "day").agg(*aggs)
     first = (per_day.groupBy(*group)
              .agg(F.min(F.struct("day", *values.keys())).alias("_first")))
     first = first.select(*group, F.col("_first.day").alias("first_loaded"),
