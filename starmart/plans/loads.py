@@ -92,11 +92,11 @@ def load_day(tables: FeedTables, wh: Warehouse, ds, feeds=FEEDS) -> str:
 
 
 def partly_loaded_dates(wh: Warehouse, feeds=FEEDS) -> list:
-    """Batch dates some feed has staged while another has not."""
-    per_date = (wh.ledger().groupBy("batch_date")
+    """Business dates whose load recorded some feeds but not all of them."""
+    per_date = (wh.ledger().groupBy("business_date")
                 .agg(F.count_distinct("feed").alias("feeds")))
-    rows = per_date.where(F.col("feeds") < len(feeds)).orderBy("batch_date").collect()
-    return [r["batch_date"] for r in rows]
+    rows = per_date.where(F.col("feeds") < len(feeds)).orderBy("business_date").collect()
+    return [r["business_date"] for r in rows]
 
 
 def staged_counts(wh: Warehouse) -> DataFrame:
