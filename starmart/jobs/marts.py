@@ -1,9 +1,11 @@
 """Mart jobs: dimension deltas, the daily refresh, the sales fact and backfills.
 
-Each job builds its state in a new warehouse folder under the session's shared
-checkpoint folder.  Jobs for one business date first bring staging and marts
-to the state the earlier dates leave (in one pass each), then run that date's
-refresh with real writes, and return what was written, read back.
+Jobs that change state build it in a new warehouse folder under the session's
+shared checkpoint folder.  Jobs for one business date first bring staging and
+marts to the state the earlier dates leave (in one pass each), then run that
+date's refresh with real writes, and return what was written, read back.  The
+``*_final`` jobs compute the end state of the load window straight from the
+export, as the backfill would write it.
 """
 
 from __future__ import annotations
@@ -13,11 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.calendar import date_key
 from starmart.jobs.files import DEFAULT_BUSINESS_DATE
 from starmart.jobs.reports import load_window
+from starmart.operators import dimensions as dims
+from starmart.operators import facts
+from starmart.operators.cleaning import clean_lines
 from starmart.plans import marts
-from starmart.plans.loads import stage_history
-from starmart.schemas import MART_SCHEMAS
+from starmart.plans.loads import loadable_files, stage_history
+from starmart.schemas import FEEDS, MART_SCHEMAS
 from starmart.session import new_work_dir
 from starmart.sources.feed_tables import FeedTables
 from starmart.sources.warehouse import Warehouse
@@ -96,32 +102,49 @@ def backfill_business_days(spark: SparkSession, root: str) -> DataFrame:
     return marts.rows_added_by_day(wh, spark, start, end)
 
 
-def _final(spark, root, table) -> DataFrame:
-    wh, _, _ = backfilled(spark, root, f"{table}-final")
-    return wh.mart(table)
+def _staged_window(spark, root):
+    """Staged lines of the three feeds over the load window, read straight from the export."""
+    tables = FeedTables(spark, root)
+    start, end = load_window(tables)
+    files = loadable_files(tables)
+    staged = [clean_lines(tables.file_lines(f, files=files, batch_upto=end), f) for f in FEEDS]
+    return staged, start, end
 
 
 def item_dim_final(spark: SparkSession, root: str) -> DataFrame:
     """The item dimension after the snapshot day and every increment day."""
-    return _final(spark, root, "d_item").select(*MART_SCHEMAS["d_item"].fieldNames())
+    (orders, _, _), start, end = _staged_window(spark, root)
+    rows, _ = dims.item_history(orders, start, end)
+    return rows.select(*MART_SCHEMAS["d_item"].fieldNames())
 
 
 def customer_dim_final(spark: SparkSession, root: str) -> DataFrame:
     """The customer dimension after the snapshot day and every increment day."""
-    return _final(spark, root, "d_customer").select(*MART_SCHEMAS["d_customer"].fieldNames())
+    (orders, _, _), start, end = _staged_window(spark, root)
+    rows, _ = dims.customer_history(orders, start, end)
+    return rows.select(*MART_SCHEMAS["d_customer"].fieldNames())
 
 
 def city_dim_final(spark: SparkSession, root: str) -> DataFrame:
     """The city dimension after the snapshot day and every increment day."""
-    return _final(spark, root, "d_city").select(*MART_SCHEMAS["d_city"].fieldNames())
+    (orders, _, _), start, end = _staged_window(spark, root)
+    rows, _ = dims.city_history(orders, start, end)
+    return rows.select(*MART_SCHEMAS["d_city"].fieldNames())
+
+
+def _calendar_history(spark, root):
+    (orders, activity, research), start, end = _staged_window(spark, root)
+    cal, _ = dims.calendar_history(orders, activity, research, start, end)
+    return cal.withColumn("date_id", date_key(F.col("date_actual"))), orders, start, end
 
 
 def calendar_final(spark: SparkSession, root: str) -> DataFrame:
     """Calendar keys after every day of the window, with the date that added each."""
-    return _final(spark, root, "d_calendar").select(
-        "date_id", "date_actual", F.col("loaded_on").alias("first_loaded"))
+    cal, _, _, _ = _calendar_history(spark, root)
+    return cal.select("date_id", "date_actual", "first_loaded")
 
 
 def sales_fact_all_days(spark: SparkSession, root: str) -> DataFrame:
     """The daily sales fact after every business date of the window."""
-    return _final(spark, root, "f_sales").select(*MART_SCHEMAS["f_sales"].fieldNames())
+    cal, orders, start, end = _calendar_history(spark, root)
+    return facts.sales_fact_range(orders, cal, start, end).select(*facts.SALES_COLUMNS)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_columns, date_key
 from starmart.operators.joins import join_small
+from starmart.session import shared_root
 
 log = logging.getLogger(__name__)
 
@@ -94,6 +95,10 @@ def admission_history(visible: DataFrame, key: Column, group: list[str],
     first day when its key first appears that day too; null keys enter only on
     the very first day, and if one does, nothing enters after it.
 
+    The per-group table is checkpointed (written to the shared checkpoint
+    folder), so the two scalars the rules need and the rows built from it do
+    not re-run the staging pipeline.
+
     Returns the entering groups with ``first_loaded`` and whether a null key
     was admitted.
     """
@@ -106,7 +111,8 @@ def admission_history(visible: DataFrame, key: Column, group: list[str],
                          *[F.col(f"_first.{n}").alias(n) for n in values])
     first = first.withColumn("_key", key)
     key_first = F.min("first_loaded").over(Window.partitionBy("_key"))
-    first = first.withColumn("_key_first", key_first)
+    shared_root(visible.sparkSession)
+    first = first.withColumn("_key_first", key_first).checkpoint()
     row = first.agg(F.min("first_loaded").alias("d0")).first()
     first_day = row["d0"]
     if first_day is None:

@@ -40,21 +40,35 @@ WEEK_PERIODS = 54
 MONTH_PERIODS = 13
 
 
-def classify_customers(orders: DataFrame, period: dict[str, Column]) -> DataFrame:
-    """Shipped revenue per period, item and customer, typed new or returning.
+def period_customer_item(orders: DataFrame, period: dict[str, Column]) -> DataFrame:
+    """One pass over the order lines: per period, item and customer, shipped and refunded lines.
+
+    Both the buyers' typing and the refund counts are derived from this one
+    aggregate, so the staged lines are read, deduplicated and shuffled once.
+    """
+    return (orders.where(is_shipped() | is_refunded())
+            .groupBy(*[c.alias(n) for n, c in period.items()], "item_id", "customer_id")
+            .agg(count_when(is_shipped()).alias("orders_in_period"),
+                 money_sum(F.when(is_shipped(), F.col("payment_amount"))).alias("period_revenue"),
+                 count_when(is_refunded()).alias("refunded_lines")))
+
 
-    The all-history shipped count per customer is the sum of the per-period
-    counts, taken with a window over the already aggregated rows instead of a
-    second scan and a join.
+def classify(per: DataFrame) -> DataFrame:
+    """Type each buyer's rows new or returning by their all-history shipped count.
+
+    The all-history count per customer is the sum of the per-period counts,
+    taken with a window over the already aggregated rows instead of a second
+    scan and a join.
     """
-    grouped = (orders.where(is_shipped() & F.col("customer_id").isNotNull())
-               .groupBy(*[c.alias(n) for n, c in period.items()], "item_id", "customer_id")
-               .agg(F.count(F.lit(1)).alias("orders_in_period"),
-                    money_sum("payment_amount").alias("period_revenue")))
+    buyers = per.where((F.col("orders_in_period") > 0) & F.col("customer_id").isNotNull())
     total = F.sum("orders_in_period").over(Window.partitionBy("customer_id"))
-    return (grouped
-            .withColumn("customer_type", F.when(total == 1, NEW).otherwise(RETURNING))
-            .drop("orders_in_period"))
+    return buyers.withColumn("customer_type", F.when(total == 1, NEW).otherwise(RETURNING))
+
+
+def classify_customers(orders: DataFrame, period: dict[str, Column]) -> DataFrame:
+    """Shipped revenue per period, item and customer, typed new or returning."""
+    return classify(period_customer_item(orders, period)).drop("orders_in_period",
+                                                               "refunded_lines")
 
 
 def customer_types(orders: DataFrame) -> DataFrame:
@@ -78,14 +92,14 @@ def retention(orders: DataFrame, period: dict[str, Column], period_name: str,
     per-period refund counts are counted before they are broadcast.
     """
     keys = list(period)
-    typed = classify_customers(orders, period)
-    fact = (typed.groupBy(*keys, "item_id")
+    per = period_customer_item(orders, period)
+    fact = (classify(per).groupBy(*keys, "item_id")
             .agg(count_when(F.col("customer_type") == NEW).alias("new_customers_count"),
                  count_when(F.col("customer_type") == RETURNING)
                  .alias("returning_customers_count"),
                  _typed_revenue(NEW).alias("new_customers_revenue"),
                  _typed_revenue(RETURNING).alias("returning_customers_revenue")))
-    refunds = (orders.where(is_refunded()).groupBy(*[c.alias(n) for n, c in period.items()])
+    refunds = (per.where(F.col("refunded_lines") > 0).groupBy(*keys)
                .agg(F.count_distinct("customer_id").alias("refunded")))
     joined = join_small(fact, refunds, keys, "left", bound_rows=refund_bound)
     refunded = F.coalesce("refunded", F.lit(0).cast("bigint"))

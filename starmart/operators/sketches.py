@@ -17,8 +17,9 @@ def line_date() -> Column:
     return F.to_date("date_time")
 
 
-# Relative standard deviation of the HyperLogLog++ sketches: 2^14 registers.
-SKETCH_RSD = 0.008
+# Relative standard deviation of the HyperLogLog++ sketches (2^14 registers):
+# a 5% error is five standard deviations.
+SKETCH_RSD = 0.01
 
 
 

@@ -88,14 +88,17 @@ class Warehouse:
         return self._read(self.ledger_path(), LEDGER_SCHEMA)
 
     def staging_is_empty(self, before=None) -> bool:
-        """True when no staging table holds a row (of a batch before ``before``)."""
+        """True when no staging table holds a row (of a batch before ``before``).
+
+        One job over the three tables' batch dates; it stops at the first row.
+        """
+        dates = None
         for feed in FEEDS:
-            df = self.staging(feed)
-            if before is not None:
-                df = df.where(F.col("batch_date") < F.lit(_day(before)).cast("date"))
-            if not df.isEmpty():
-                return False
-        return True
+            df = self.staging(feed).select("batch_date")
+            dates = df if dates is None else dates.unionByName(df)
+        if before is not None:
+            dates = dates.where(F.col("batch_date") < F.lit(_day(before)).cast("date"))
+        return dates.isEmpty()
 
     # -- writes ------------------------------------------------------------
     def write_staging(self, feed: str, lines: DataFrame) -> None:
