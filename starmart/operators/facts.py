@@ -184,13 +184,15 @@ def sales_fact_range(orders: DataFrame, calendar_history: DataFrame, start, end)
 
     A shipped line dated d enters on business date d when its batch arrived by
     d.  Its key is set when the calendar held d after that day's refresh:
-    ``calendar_history`` has ``date_actual`` and ``first_loaded``.
+    ``calendar_history`` has ``date_actual``, ``date_id`` and ``first_loaded``
+    and should be materialized (it is counted to bound the broadcast).
     """
     d = line_date()
     lines = orders.where(is_shipped() & (d >= F.lit(start).cast("date"))
                          & (d <= F.lit(end).cast("date")) & (F.col("batch_date") <= d))
     cal = calendar_history.select(F.col("date_actual").alias("_day"), "first_loaded",
                                   F.col("date_id").alias("_key"))
-    out = join_small(lines, cal, (d == F.col("_day")) & (F.col("first_loaded") <= d), "left")
+    out = join_small(lines, cal, (d == F.col("_day")) & (F.col("first_loaded") <= d), "left",
+                     bound_rows=calendar_history.count())
     return out.select(F.col("_key").alias("date_id"), *SALES_COLUMNS[1:],
                       d.alias("business_date"))

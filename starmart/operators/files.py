@@ -75,8 +75,8 @@ def load_counts(files: DataFrame, line_tables: dict[str, DataFrame], file_count:
                        F.count_distinct(key).alias("_keys"),
                        F.max(key.isNull().cast("int")).alias("_null_key")))
         per_file = counts if per_file is None else per_file.unionByName(counts)
-    out = join_small(per_file, files.select("file_id", "feed", "batch_date", "has_uniq_id"),
-                     "file_id", "right", bound_rows=file_count)
+    out = join_small(files.select("file_id", "feed", "batch_date", "has_uniq_id"), per_file,
+                     "file_id", "left", bound_rows=file_count)
     read = F.coalesce("lines_read", F.lit(0).cast("bigint"))
     staged = F.when(F.col("lines_read").isNull(), F.lit(0).cast("bigint")).when(
         F.col("has_uniq_id"), F.col("_keys") + F.col("_null_key")).otherwise(F.col("lines_read"))

@@ -14,11 +14,13 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                bound_rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
 
-    ``bound_rows`` is a known upper bound on ``small``'s row count; without it the
-    side is counted.  Above the limit the join is left to the planner, which
-    shuffles both sides (sort-merge or shuffled hash join).
+    ``bound_rows`` is a known upper bound on ``small``'s row count (a constant
+    such as the number of week numbers, or a count of an already materialized
+    table).  Within the limit the side is broadcast.  Above it, or with no
+    bound, the join is left to the planner: adaptive execution measures the
+    small side once its stage has run and broadcasts it only if it really is
+    small, and otherwise shuffles both sides (sort-merge join).
     """
-    n = bound_rows if bound_rows is not None else small.count()
-    if n <= limit:
+    if bound_rows is not None and bound_rows <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import iso_week, iso_year
 from starmart.schemas import REFUNDED, SHIPPED
+from starmart.session import shared_root
 
 def line_date() -> Column:
     return F.to_date("date_time")
@@ -42,10 +43,12 @@ def heavy_hitter_items(orders: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Items holding at least ``threshold`` of all shipped lines, with their share.
 
     Line counts per item are exact (a partial aggregation bounded by the item
-    catalogue); the total comes back to the driver as one number.
+    catalogue) and checkpointed; the total comes back to the driver as one
+    number, and the shares are taken from the checkpoint.
     """
+    shared_root(orders.sparkSession)
     lines = orders.where(F.col("status") == SHIPPED)
-    per_item = lines.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    per_item = lines.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     total = per_item.agg(F.sum("n")).first()[0] or 0
     if total == 0:
         return per_item.select("item_id", F.lit(None).cast("double").alias("share")).where("false")

@@ -50,7 +50,7 @@ def _report(tables: FeedTables, feed: str, files: DataFrame, staged: DataFrame,
     read = (tables.lines(feed).groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_read")))
     kept = staged.groupBy("batch_date", "shard").agg(F.count(F.lit(1)).alias("lines_staged"))
     slots = files.select(F.lit(feed).alias("feed"), "batch_date", "shard", "file_id", "delivery")
-    out = (join_small(read, slots, "file_id", "right", bound_rows=tables.file_count())
+    out = (join_small(slots, read, "file_id", "left", bound_rows=tables.file_count())
            .join(kept, ["batch_date", "shard"], "left"))
     return out.select(F.lit(str(ds)).cast("date").alias("business_date"), "feed", "batch_date", F.col("shard").cast("int"), "file_id",
                       F.col("delivery").cast("int"), F.lit(branch).alias("branch"),
