@@ -113,6 +113,17 @@ class Warehouse:
         path = f"{self.staging_path(feed)}/batch_date={_day(ds)}"
         lines.select(*cols).write.mode("overwrite").partitionBy("shard").parquet(path)
 
+    def replace_staging_slots(self, feed: str, lines: DataFrame) -> None:
+        """Replace every (batch date, shard) slot present in ``lines``, leaving others.
+
+        A dynamic partition overwrite: slots without rows in ``lines`` are not
+        touched, so callers empty header-only slots with :meth:`replace_staging_slot`.
+        """
+        cols = staging_schema(feed).fieldNames()
+        (lines.select(*cols).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_date", "shard").parquet(self.staging_path(feed)))
+
     def replace_staging_slot(self, feed: str, ds, shard: int, lines: DataFrame) -> None:
         """Replace one (batch date, shard) slot of a staging table."""
         cols = [c for c in staging_schema(feed).fieldNames() if c not in ("batch_date", "shard")]

@@ -56,8 +56,11 @@ def staged_slots(wh: Warehouse) -> DataFrame:
 class LandedFileStager:
     """``foreachBatch`` handler staging the files a micro-batch announces.
 
-    ``on_staged`` is called with the batch dates whose slots changed, after
-    they are written, so derived tables can be rebuilt.
+    Set-based per micro-batch: per slot the highest announced delivery wins,
+    unless a higher one is already staged; all winners of a feed are cleaned
+    and written with one dynamic partition overwrite of their (batch date,
+    shard) slots, and a winner without lines (a header-only file) empties its
+    slot.  ``on_staged`` is called with the batch dates whose slots changed.
     """
 
     def __init__(self, tables: FeedTables, wh: Warehouse, feeds,
@@ -67,49 +70,66 @@ class LandedFileStager:
         self.feeds = tuple(feeds)
         self.on_staged = on_staged
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+    def winners(self, batch: DataFrame) -> DataFrame:
+        """Announced files that replace what their slot holds."""
+        slot = ["feed", "batch_date", "shard"]
         checks = header_checks(batch).select("file_id", "valid")
         landed = (batch.where(F.col("feed").isin(*self.feeds)).join(checks, "file_id")
                   .where("valid")
-                  .select("file_id", "feed", "kind", "batch_date", "shard", "delivery",
+                  .select("file_id", *slot, "kind", "delivery",
                           F.array_contains("header", "uniq_id").alias("has_uniq_id"),
-                          F.array_contains("header", "status").alias("has_status"),
-                          F.lit(True).alias("is_latest"), "landed_at"))
-        files = landed.orderBy("landed_at", "file_id").collect()
-        if not files:
-            return
-        current = {(r["feed"], r["batch_date"], r["shard"]): r["delivery"]
-                   for r in staged_slots(self.wh).collect()}
+                          F.array_contains("header", "status").alias("has_status")))
+        top = landed.groupBy(*slot).agg(F.max("delivery").alias("delivery"))
+        staged = staged_slots(self.wh).select(*slot, F.col("delivery").alias("_staged"))
+        return (landed.join(top, [*slot, "delivery"])
+                .join(staged, slot, "left")
+                .where(F.col("_staged").isNull() | (F.col("delivery") >= F.col("_staged")))
+                .drop("_staged").withColumn("is_latest", F.lit(True)))
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        winners = self.wh.materialize(f"landed-{epoch_id}", self.winners(batch))
         changed = set()
-        for f in files:
-            slot = (f["feed"], f["batch_date"], f["shard"])
-            if current.get(slot, 0) > f["delivery"]:
-                log.info("skipping delivery %s of %s: a later one is staged", f["delivery"], slot)
+        for feed in self.feeds:
+            files = winners.where(F.col("feed") == feed)
+            slots = files.select("batch_date", "shard").collect()
+            if not slots:
                 continue
-            one = landed.where(F.col("file_id") == f["file_id"])
-            lines = clean_lines(self.tables.file_lines(f["feed"], files=one), f["feed"])
-            self.wh.replace_staging_slot(f["feed"], f["batch_date"], f["shard"], lines)
-            staged = (self.wh.staging(f["feed"])
-                      .where((F.col("batch_date") == F.lit(f["batch_date"]))
-                             & (F.col("shard") == f["shard"])).count())
-            read = self.tables.lines(f["feed"]).where(F.col("file_id") == f["file_id"]).count()
-            record = self.wh.spark.createDataFrame(
-                [(f["batch_date"], f["feed"], f["batch_date"], f["shard"], f["file_id"],
-                  f["delivery"], STREAM_BRANCH, read, staged, f"epoch-{epoch_id}")],
-                self.wh.ledger().schema)
+            lines = clean_lines(self.tables.file_lines(feed, files=files), feed)
+            self.wh.replace_staging_slots(feed, lines)
+            touched = F.lit(False)
+            for r in slots:
+                touched = touched | ((F.col("batch_date") == F.lit(r["batch_date"]))
+                                     & (F.col("shard") == r["shard"]))
+            staged = (self.wh.staging(feed).where(touched)
+                      .groupBy("batch_date", "shard").agg(F.count(F.lit(1)).alias("lines_staged")))
+            have = {(r["batch_date"], r["shard"]) for r in staged.select("batch_date", "shard")
+                    .collect()}
+            for r in slots:
+                if (r["batch_date"], r["shard"]) not in have:
+                    self.wh.replace_staging_slot(feed, r["batch_date"], r["shard"],
+                                                 lines.where(F.lit(False)))
+            read = (self.tables.lines(feed).join(files.select("file_id"), "file_id", "left_semi")
+                    .groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_read")))
+            record = (files.join(read, "file_id", "left").join(staged, ["batch_date", "shard"], "left")
+                      .select(F.col("batch_date").alias("business_date"), "feed", "batch_date",
+                              "shard", "file_id", "delivery", F.lit(STREAM_BRANCH).alias("branch"),
+                              F.coalesce("lines_read", F.lit(0).cast("bigint")).alias("lines_read"),
+                              F.coalesce("lines_staged", F.lit(0).cast("bigint"))
+                              .alias("lines_staged"),
+                              F.lit(f"epoch-{epoch_id}").alias("run_id")))
             self.wh.record_loads(record)
-            current[slot] = f["delivery"]
-            changed.add(f["batch_date"])
+            changed.update(r["batch_date"] for r in slots)
         if changed and self.on_staged is not None:
             self.on_staged(sorted(changed))
 
 
 def run_ingest(spark: SparkSession, manifest_dir: str, tables: FeedTables, wh: Warehouse,
-               checkpoint: str, feeds, on_staged=None, files_per_batch: int = 1) -> StreamingQuery:
+               checkpoint: str, feeds, on_staged=None, files_per_batch: int = 1000) -> StreamingQuery:
     """Stage every file announced in ``manifest_dir`` since the last run, then stop.
 
     Progress lives in ``checkpoint``: a restart neither skips nor repeats a
-    manifest file.  ``files_per_batch`` bounds the manifest files per micro-batch.
+    manifest file.  ``files_per_batch`` bounds the manifest files per micro-batch;
+    files of one micro-batch are staged together.
     """
     stream = (spark.readStream.schema(MANIFEST_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch)
