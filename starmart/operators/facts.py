@@ -17,6 +17,7 @@ from starmart.functions.aggregates import count_when, money_sum, money_sum_or_ze
 from starmart.functions.calendar import iso_week, iso_year
 from starmart.operators.joins import join_small
 from starmart.schemas import MONEY_SUM, REFUNDED, SHIPPED
+from starmart.session import shared_root
 
 def line_date() -> Column:
     """Calendar date of the line's event time."""
@@ -88,11 +89,15 @@ def retention(orders: DataFrame, period: dict[str, Column], period_name: str,
               refund_bound: int | None = None) -> DataFrame:
     """Retention per period and item for a period given as named column expressions.
 
-    ``refund_bound`` is a proven bound on the number of periods; without it the
-    per-period refund counts are counted before they are broadcast.
+    Buyers and refunds both come from one aggregate per period, item and
+    customer.  It is checkpointed (written to the shared checkpoint folder), so
+    the staged lines are read, deduplicated and aggregated once although two
+    branches use the result.  ``refund_bound`` is a proven bound on the number
+    of periods; without it adaptive execution decides the join at run time.
     """
     keys = list(period)
-    per = period_customer_item(orders, period)
+    shared_root(orders.sparkSession)
+    per = period_customer_item(orders, period).checkpoint()
     fact = (classify(per).groupBy(*keys, "item_id")
             .agg(count_when(F.col("customer_type") == NEW).alias("new_customers_count"),
                  count_when(F.col("customer_type") == RETURNING)

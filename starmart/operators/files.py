@@ -41,6 +41,16 @@ def _feed_lists(mapping: dict[str, list[str]]):
     return expr.otherwise(F.array().cast("array<string>"))
 
 
+def missing_columns():
+    """Required columns of the file's feed that its header lacks, sorted."""
+    return F.array_sort(F.array_except(_feed_lists(REQUIRED_COLUMNS), F.col("header")))
+
+
+def header_is_valid():
+    """True when the file's header has every required column of its feed."""
+    return F.size(missing_columns()) == 0
+
+
 def header_checks(files: DataFrame) -> DataFrame:
     """Each file's header against its feed's columns.
 
@@ -52,7 +62,7 @@ def header_checks(files: DataFrame) -> DataFrame:
     allowed = F.array_union(
         F.array_union(required, F.array(*[F.lit(c) for c in OPTIONAL_COLUMNS])),
         _feed_lists(KNOWN_EXTRA_COLUMNS))
-    missing = F.array_sort(F.array_except(required, F.col("header")))
+    missing = missing_columns()
     unknown = F.array_sort(F.array_except(F.col("header"), allowed))
     return files.select(
         "file_id", "feed", missing.alias("missing"), unknown.alias("unknown"),

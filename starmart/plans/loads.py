@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import clean_lines
-from starmart.operators.files import header_checks
+from starmart.operators.files import header_is_valid
 from starmart.operators.joins import join_small
 from starmart.schemas import FEEDS
 from starmart.sources.feed_tables import FeedTables
@@ -31,9 +31,7 @@ INCREMENT = "increment"
 
 def loadable_files(tables: FeedTables) -> DataFrame:
     """The catalog without files whose header lacks a required column."""
-    valid = header_checks(tables.feed_files()).where("valid").select("file_id")
-    return join_small(tables.files(), valid, "file_id", "left_semi",
-                      bound_rows=tables.file_count())
+    return tables.files().where(header_is_valid())
 
 
 def _slot_files(tables: FeedTables, feed: str, kind: str, ds=None) -> DataFrame:
@@ -47,7 +45,7 @@ def _slot_files(tables: FeedTables, feed: str, kind: str, ds=None) -> DataFrame:
 def _report(tables: FeedTables, feed: str, files: DataFrame, staged: DataFrame,
             branch: str, run_id: str, ds) -> DataFrame:
     """Per file slot: lines read from the file and lines now staged for it."""
-    read = (tables.lines(feed).groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_read")))
+    read = tables.line_counts(feed)
     kept = staged.groupBy("batch_date", "shard").agg(F.count(F.lit(1)).alias("lines_staged"))
     slots = files.select(F.lit(feed).alias("feed"), "batch_date", "shard", "file_id", "delivery")
     out = (join_small(slots, read, "file_id", "left", bound_rows=tables.file_count())
@@ -60,34 +58,37 @@ def _report(tables: FeedTables, feed: str, files: DataFrame, staged: DataFrame,
 
 
 def load_feed(tables: FeedTables, wh: Warehouse, feed: str, kind: str, ds,
-              run_id: str | None = None) -> None:
+              run_id: str | None = None) -> DataFrame:
     """Stage one feed's snapshot files, or its increment files, for business date ``ds``.
 
-    Each batch date present is replaced in staging; a missing increment file is
-    an error, and a header-only file empties its date.
+    Each batch date present is replaced in staging as a whole; a missing
+    increment file is an error, and a header-only file empties its date.
+    Returns the ledger rows of the load (one per file slot); the caller records them.
     """
     run_id = run_id or uuid.uuid4().hex
     files = _slot_files(tables, feed, kind, ds if kind == INCREMENT else None)
-    dates = [r["batch_date"] for r in files.select("batch_date").distinct().collect()]
+    dates = sorted({r["batch_date"] for r in files.select("batch_date").distinct().collect()})
     if kind == INCREMENT and not dates:
         raise FileNotFoundError(f"no loadable {feed} increment file for {ds}")
     cleaned = clean_lines(tables.file_lines(feed, files=files), feed)
-    for d in sorted(dates):
-        wh.replace_staging_day(feed, d, cleaned.where(F.col("batch_date") == F.lit(d)))
+    for d in dates:
+        day = cleaned if len(dates) == 1 else cleaned.where(F.col("batch_date") == F.lit(d))
+        wh.replace_staging_day(feed, d, day)
     staged = wh.staging(feed).where(F.col("batch_date").isin(dates))
-    wh.record_loads(_report(tables, feed, files, staged, kind, run_id, ds))
+    return _report(tables, feed, files, staged, kind, run_id, ds)
 
 
 def load_day(tables: FeedTables, wh: Warehouse, ds, feeds=FEEDS) -> str:
     """Run the daily load for ``ds``: bootstrap when staging holds nothing before ``ds``.
 
     ``feeds`` limits the load to some feeds (a load that stops partway is one
-    that wrote only its first feeds).  Returns the branch taken.
+    that wrote only its first feeds).  Each feed's slots are recorded in the
+    load ledger once it is staged.  Returns the branch taken.
     """
     branch = SNAPSHOT if wh.staging_is_empty(before=ds) else INCREMENT
     run_id = uuid.uuid4().hex
     for feed in feeds:
-        load_feed(tables, wh, feed, branch, ds, run_id)
+        wh.record_loads(load_feed(tables, wh, feed, branch, ds, run_id))
     return branch
 
 

@@ -40,6 +40,8 @@ class FeedTables:
         self.spark = spark
         self.root = root.rstrip("/")
         self._file_count = None
+        self._files = None
+        self._line_counts = {}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
@@ -48,7 +50,17 @@ class FeedTables:
         return self.table(FILE_TABLE)
 
     def files(self) -> DataFrame:
-        return file_catalog(self.feed_files())
+        """The file catalog, kept in memory for the jobs of one run (one row per file)."""
+        if self._files is None:
+            self._files = file_catalog(self.feed_files()).persist()
+        return self._files
+
+    def line_counts(self, feed: str) -> DataFrame:
+        """Lines per delivered file of a feed (one row per file), kept for the run."""
+        if feed not in self._line_counts:
+            self._line_counts[feed] = (self.lines(feed).groupBy("file_id")
+                                       .agg(F.count(F.lit(1)).alias("lines_read")).persist())
+        return self._line_counts[feed]
 
     def lines(self, feed: str) -> DataFrame:
         return self.table(LINE_TABLES[feed])

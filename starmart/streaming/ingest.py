@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.cleaning import clean_lines
-from starmart.operators.files import header_checks
+from starmart.operators.files import header_is_valid
 from starmart.sources.feed_tables import FeedTables
 from starmart.sources.warehouse import Warehouse
 
@@ -73,9 +73,7 @@ class LandedFileStager:
     def winners(self, batch: DataFrame) -> DataFrame:
         """Announced files that replace what their slot holds."""
         slot = ["feed", "batch_date", "shard"]
-        checks = header_checks(batch).select("file_id", "valid")
-        landed = (batch.where(F.col("feed").isin(*self.feeds)).join(checks, "file_id")
-                  .where("valid")
+        landed = (batch.where(F.col("feed").isin(*self.feeds) & header_is_valid())
                   .select("file_id", *slot, "kind", "delivery",
                           F.array_contains("header", "uniq_id").alias("has_uniq_id"),
                           F.array_contains("header", "status").alias("has_status")))

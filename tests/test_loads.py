@@ -98,5 +98,6 @@ def test_header_only_file_empties_partition(spark, sf001):
                            if f.name not in ("batch_date",)]).withColumn("shard", F.lit(0))
     wh.replace_staging_day("customer_research", day, stale)
     assert wh.staging("customer_research").count() == 3
-    plans.load_feed(FeedTables(spark, sf001), wh, "customer_research", plans.INCREMENT, day)
+    wh.record_loads(plans.load_feed(FeedTables(spark, sf001), wh, "customer_research",
+                                    plans.INCREMENT, day))
     assert Warehouse(spark, wh.root).staging("customer_research").count() == 0

@@ -41,4 +41,4 @@ def test_retention_reads_the_lines_once(spark, sf001):
     df = reports.customer_retention_weekly(spark, sf001)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
-    assert final.count("order_log_rows") == 1 or "ReusedExchange" in final
+    assert final.count("order_log_rows") + final.count("ReusedExchange") <= 1
