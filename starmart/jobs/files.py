@@ -22,11 +22,6 @@ def file_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     return file_ops.arrival_lateness(FeedTables(spark, root).files())
 
 
-def header_report(spark: SparkSession, root: str) -> DataFrame:
-    """Header checks of every delivered file (no writes)."""
-    return file_ops.header_checks(FeedTables(spark, root).feed_files())
-
-
 def validate_feed_headers(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Check every file's header and list the files that cannot be loaded in a quarantine table.
 

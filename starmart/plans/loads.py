@@ -124,3 +124,23 @@ def stage_history(tables: FeedTables, wh: Warehouse, batch_upto=None,
     for feed in FEEDS:
         lines = tables.file_lines(feed, files=catalog, batch_upto=batch_upto)
         wh.write_staging(feed, clean_lines(lines, feed))
+
+
+def replace_slots(tables: FeedTables, wh: Warehouse, feed: str, files: DataFrame) -> DataFrame:
+    """Stage the given files in place of whatever their (batch date, shard) slots hold.
+
+    ``files`` is a catalog with one file per slot.  All slots are replaced by one
+    dynamic partition overwrite; a file without lines (header only) empties its
+    slot.  Returns per slot the lines staged now.
+    """
+    slot = ["batch_date", "shard"]
+    lines = clean_lines(tables.file_lines(feed, files=files.withColumn("is_latest", F.lit(True))),
+                        feed)
+    wh.replace_staging_slots(feed, lines)
+    slots = files.select(*slot).distinct()
+    staged = (wh.staging(feed).join(slots, slot, "left_semi")
+              .groupBy(*slot).agg(F.count(F.lit(1)).alias("lines_staged")))
+    for r in slots.join(staged, slot, "left_anti").collect():
+        wh.replace_staging_slot(feed, r["batch_date"], r["shard"], lines.where(F.lit(False)))
+    return (slots.join(staged, slot, "left")
+            .select(*slot, F.coalesce("lines_staged", F.lit(0).cast("bigint")).alias("lines_staged")))

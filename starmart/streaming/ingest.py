@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.cleaning import clean_lines
 from starmart.operators.files import header_is_valid
+from starmart.plans.loads import replace_slots
 from starmart.sources.feed_tables import FeedTables
 from starmart.sources.warehouse import Warehouse
 
@@ -82,33 +82,18 @@ class LandedFileStager:
         return (landed.join(top, [*slot, "delivery"])
                 .join(staged, slot, "left")
                 .where(F.col("_staged").isNull() | (F.col("delivery") >= F.col("_staged")))
-                .drop("_staged").withColumn("is_latest", F.lit(True)))
+                .drop("_staged"))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         winners = self.wh.materialize(f"landed-{epoch_id}", self.winners(batch))
         changed = set()
         for feed in self.feeds:
             files = winners.where(F.col("feed") == feed)
-            slots = files.select("batch_date", "shard").collect()
-            if not slots:
+            if files.isEmpty():
                 continue
-            lines = clean_lines(self.tables.file_lines(feed, files=files), feed)
-            self.wh.replace_staging_slots(feed, lines)
-            touched = F.lit(False)
-            for r in slots:
-                touched = touched | ((F.col("batch_date") == F.lit(r["batch_date"]))
-                                     & (F.col("shard") == r["shard"]))
-            staged = (self.wh.staging(feed).where(touched)
-                      .groupBy("batch_date", "shard").agg(F.count(F.lit(1)).alias("lines_staged")))
-            have = {(r["batch_date"], r["shard"]) for r in staged.select("batch_date", "shard")
-                    .collect()}
-            for r in slots:
-                if (r["batch_date"], r["shard"]) not in have:
-                    self.wh.replace_staging_slot(feed, r["batch_date"], r["shard"],
-                                                 lines.where(F.lit(False)))
-            read = (self.tables.lines(feed).join(files.select("file_id"), "file_id", "left_semi")
-                    .groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_read")))
-            record = (files.join(read, "file_id", "left").join(staged, ["batch_date", "shard"], "left")
+            staged = replace_slots(self.tables, self.wh, feed, files)
+            record = (files.join(self.tables.line_counts(feed), "file_id", "left")
+                      .join(staged, ["batch_date", "shard"], "left")
                       .select(F.col("batch_date").alias("business_date"), "feed", "batch_date",
                               "shard", "file_id", "delivery", F.lit(STREAM_BRANCH).alias("branch"),
                               F.coalesce("lines_read", F.lit(0).cast("bigint")).alias("lines_read"),
@@ -116,7 +101,7 @@ class LandedFileStager:
                               .alias("lines_staged"),
                               F.lit(f"epoch-{epoch_id}").alias("run_id")))
             self.wh.record_loads(record)
-            changed.update(r["batch_date"] for r in slots)
+            changed.update(r["batch_date"] for r in files.select("batch_date").distinct().collect())
         if changed and self.on_staged is not None:
             self.on_staged(sorted(changed))
 
