@@ -148,3 +148,31 @@ def sales_fact_all_days(spark: SparkSession, root: str) -> DataFrame:
     """The daily sales fact after every business date of the window."""
     cal, orders, start, end = _calendar_history(spark, root)
     return facts.sales_fact_range(orders, cal, start, end).select(*facts.SALES_COLUMNS)
+
+
+def sales_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per business date: sales fact rows whose keys the dimensions do not hold.
+
+    Insert-only dimensions under ``NOT IN`` stop growing once a null key is
+    admitted, so later facts can point at items, customers or cities the
+    dimensions never received.  Counts the fact rows of each date with a null
+    or absent item, customer, city or date key, over the window's end state.
+    """
+    (orders, activity, research), start, end = _staged_window(spark, root)
+    cal, _ = dims.calendar_history(orders, activity, research, start, end)
+    cal = cal.withColumn("date_id", date_key(F.col("date_actual")))
+    sales = facts.sales_fact_range(orders, cal, start, end)
+    keys = {
+        "item": (dims.item_history(orders, start, end)[0], "item_id"),
+        "customer": (dims.customer_history(orders, start, end)[0], "customer_id"),
+        "city": (dims.city_history(orders, start, end)[0], "city_id"),
+        "date": (cal, "date_id"),
+    }
+    for name, (dim, key) in keys.items():
+        present = dim.where(F.col(key).isNotNull()).select(key).distinct().withColumn(
+            f"_has_{name}", F.lit(True))
+        sales = sales.join(present, key, "left")
+    missing = {name: F.count_if(F.col(f"_has_{name}").isNull()).alias(f"missing_{name}")
+               for name in keys}
+    return (sales.groupBy("business_date")
+            .agg(F.count(F.lit(1)).alias("sales_rows"), *missing.values()))

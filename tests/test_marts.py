@@ -77,3 +77,23 @@ def test_refresh_mart_day(spark, case):
     fact_total = sum(per_day[d]["f_sales"] for d in per_day if d <= DS)
     assert got["f_sales"] == (day["f_sales"], fact_total)
     assert got["f_customer_retention"][0] == got["f_customer_retention"][1]
+
+
+def test_sales_orphan_keys(spark, case):
+    root, (dims, _, sales, _) = case
+    have = {"item": {r[0] for r in dims["d_item"] if r[0] is not None},
+            "customer": {r[0] for r in dims["d_customer"] if r[0] is not None},
+            "city": {r[0] for r in dims["d_city"] if r[0] is not None},
+            "date": {date_id(r[0]) for r in dims["d_calendar"] if r[0] is not None}}
+    want = []
+    for d, rows in sales.items():
+        if not rows:
+            continue
+        miss = [sum(1 for r in rows if r[i] is None or r[i] not in have[k])
+                for k, i in (("item", 1), ("customer", 2), ("city", 3), ("date", 0))]
+        want.append((d, len(rows), *miss))
+    assert rows_of(marts.sales_orphan_keys(spark, root)) == normalized(want)
+
+
+def rows_of(df):
+    return normalized([tuple(r) for r in df.collect()])
