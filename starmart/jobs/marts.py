@@ -21,6 +21,7 @@ from starmart.jobs.reports import load_window
 from starmart.operators import dimensions as dims
 from starmart.operators import facts
 from starmart.operators.cleaning import clean_lines
+from starmart.operators.joins import join_small
 from starmart.plans import marts
 from starmart.plans.loads import loadable_files, stage_history
 from starmart.schemas import FEEDS, MART_SCHEMAS
@@ -171,7 +172,10 @@ def sales_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     for name, (dim, key) in keys.items():
         present = dim.where(F.col(key).isNotNull()).select(key).distinct().withColumn(
             f"_has_{name}", F.lit(True))
-        sales = sales.join(present, key, "left")
+        # The histories are checkpointed, so counting the key set is cheap; a key
+        # set too large to broadcast is joined by sort-merge, where adaptive
+        # execution splits a hot key's partition (the key side has no repeats).
+        sales = join_small(sales, present, key, "left", bound_rows=present.count())
     missing = {name: F.count_if(F.col(f"_has_{name}").isNull()).alias(f"missing_{name}")
                for name in keys}
     return (sales.groupBy("business_date")
