@@ -92,6 +92,7 @@ def test_redelivery_replaces_slot(spark, sf001):
 def test_header_only_file_empties_partition(spark, sf001):
     wh = Warehouse(spark, new_work_dir(spark, "empty-test"))
     day = dt.date(2026, 3, 5)
+    # Three made-up rows standing in for what an earlier load staged for the date.
     stale = spark.range(3).select(F.lit("x").alias("uniq_id"), F.lit(0).alias("shard"))
     stale = stale.select(*[F.lit(None).cast(f.dataType).alias(f.name)
                            for f in wh.staging("customer_research").schema.fields
