@@ -11,6 +11,12 @@ Layout::
 Writes replace whole partitions by path (a static overwrite), so replaying a
 day or a re-delivered slot replaces what an earlier run wrote, and an empty
 batch empties its partition.  A table not yet written reads as empty.
+
+Staging writes are rebalanced by (batch date, shard) slot, so a slot is
+usually one file while adaptive execution still splits a slot that holds a
+large share of the rows, and files are sorted by event time inside, so a filter
+on the event date (the daily sales fact) skips row groups by their min/max
+statistics instead of reading all history.
 """
 
 from __future__ import annotations
@@ -22,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.schemas import FEEDS, MART_SCHEMAS, staging_schema
+from starmart.schemas import FEEDS, MART_SCHEMAS, RESEARCH, staging_schema
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("business_date", T.DateType()),
@@ -38,6 +44,11 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
+def _event_order(feed: str) -> str:
+    """The column staging files are sorted by, so row-group statistics prune date filters."""
+    return "date_id" if feed == RESEARCH else "date_time"
+
+
 def _day(d) -> str:
     return d.isoformat() if isinstance(d, (dt.date, dt.datetime)) else str(d)
 
@@ -104,14 +115,16 @@ class Warehouse:
     def write_staging(self, feed: str, lines: DataFrame) -> None:
         """Replace a whole staging table with ``lines`` (partitioned by batch date and shard)."""
         cols = staging_schema(feed).fieldNames()
-        (lines.select(*cols).write.mode("overwrite")
+        (lines.select(*cols).hint("rebalance", "batch_date", "shard")
+         .sortWithinPartitions(_event_order(feed)).write.mode("overwrite")
          .partitionBy("batch_date", "shard").parquet(self.staging_path(feed)))
 
     def replace_staging_day(self, feed: str, ds, lines: DataFrame) -> None:
         """Replace one batch date of a staging table; an empty ``lines`` empties it."""
         cols = [c for c in staging_schema(feed).fieldNames() if c != "batch_date"]
         path = f"{self.staging_path(feed)}/batch_date={_day(ds)}"
-        lines.select(*cols).write.mode("overwrite").partitionBy("shard").parquet(path)
+        (lines.select(*cols).hint("rebalance", "shard").sortWithinPartitions(_event_order(feed))
+         .write.mode("overwrite").partitionBy("shard").parquet(path))
 
     def replace_staging_slots(self, feed: str, lines: DataFrame) -> None:
         """Replace every (batch date, shard) slot present in ``lines``, leaving others.
@@ -120,7 +133,8 @@ class Warehouse:
         touched, so callers empty header-only slots with :meth:`replace_staging_slot`.
         """
         cols = staging_schema(feed).fieldNames()
-        (lines.select(*cols).write.mode("overwrite")
+        (lines.select(*cols).hint("rebalance", "batch_date", "shard")
+         .sortWithinPartitions(_event_order(feed)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_date", "shard").parquet(self.staging_path(feed)))
 
@@ -128,7 +142,8 @@ class Warehouse:
         """Replace one (batch date, shard) slot of a staging table."""
         cols = [c for c in staging_schema(feed).fieldNames() if c not in ("batch_date", "shard")]
         path = f"{self.staging_path(feed)}/batch_date={_day(ds)}/shard={shard}"
-        lines.select(*cols).write.mode("overwrite").parquet(path)
+        (lines.select(*cols).sortWithinPartitions(_event_order(feed))
+         .write.mode("overwrite").parquet(path))
 
     def record_loads(self, rows: DataFrame) -> None:
         rows.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(self.ledger_path())
