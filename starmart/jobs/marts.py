@@ -23,7 +23,7 @@ from starmart.operators import facts
 from starmart.operators.cleaning import clean_lines
 from starmart.operators.joins import join_small
 from starmart.plans import marts
-from starmart.plans.loads import loadable_files, stage_history
+from starmart.plans.loads import load_day, loadable_files, stage_history
 from starmart.schemas import FEEDS, MART_SCHEMAS
 from starmart.session import new_work_dir
 from starmart.sources.feed_tables import FeedTables
@@ -38,13 +38,20 @@ def _as_date(d) -> dt.date:
 
 
 def prepare_day(spark: SparkSession, root: str, ds, purpose: str) -> Warehouse:
-    """Staging with every batch up to ``ds`` and marts as refreshes before ``ds`` left them."""
+    """Staging and marts as the runs before ``ds`` left them, then ``ds``'s load.
+
+    Batches before ``ds`` are staged and their marts built in one pass each;
+    ``ds``'s files are then loaded by the daily load, so the refresh for ``ds``
+    finds them in the load ledger as not yet read.
+    """
     tables = FeedTables(spark, root)
     start, _ = load_window(tables)
     wh = Warehouse(spark, new_work_dir(spark, purpose))
     ds = _as_date(ds)
-    stage_history(tables, wh, batch_upto=ds)
-    marts.backfill_marts(wh, start, ds - dt.timedelta(days=1))
+    before = ds - dt.timedelta(days=1)
+    stage_history(tables, wh, batch_upto=before)
+    marts.backfill_marts(wh, start, before)
+    load_day(tables, wh, ds)
     return wh
 
 

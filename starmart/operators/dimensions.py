@@ -71,9 +71,13 @@ def key_stats(existing: DataFrame, key: str) -> tuple[int, int]:
     return int(row["n"]), int(row["nn"])
 
 
-def new_rows(candidates: DataFrame, existing: DataFrame, key: str, table: str = "") -> DataFrame:
-    """Candidates that ``NOT IN`` admits against the dimension's existing keys."""
-    n, nn = key_stats(existing, key)
+def new_rows(candidates: DataFrame, existing: DataFrame, key: str, table: str = "",
+             stats: tuple[int, int] | None = None) -> DataFrame:
+    """Candidates that ``NOT IN`` admits against the dimension's existing keys.
+
+    ``stats`` may pass the dimension's :func:`key_stats` when already known.
+    """
+    n, nn = stats if stats is not None else key_stats(existing, key)
     if n == 0:
         return candidates
     if nn < n:

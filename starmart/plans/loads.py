@@ -11,6 +11,7 @@ its date.  Every written feed slot is recorded in the load ledger.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame
@@ -54,7 +55,7 @@ def _report(tables: FeedTables, feed: str, files: DataFrame, staged: DataFrame,
                       F.col("delivery").cast("int"), F.lit(branch).alias("branch"),
                       F.coalesce("lines_read", F.lit(0).cast("bigint")).alias("lines_read"),
                       F.coalesce("lines_staged", F.lit(0).cast("bigint")).alias("lines_staged"),
-                      F.lit(run_id).alias("run_id"))
+                      F.lit(run_id).alias("run_id"), F.lit(time.time_ns()).alias("loaded_seq"))
 
 
 def load_feed(tables: FeedTables, wh: Warehouse, feed: str, kind: str, ds,

@@ -41,6 +41,16 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("lines_read", T.LongType()),
     T.StructField("lines_staged", T.LongType()),
     T.StructField("run_id", T.StringType()),
+    T.StructField("loaded_seq", T.LongType()),
+])
+
+# Slot versions (a load run's write of a slot) each dimension refresh has read.
+CONSUMED_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("batch_date", T.DateType()),
+    T.StructField("shard", T.IntegerType()),
+    T.StructField("run_id", T.StringType()),
 ])
 
 
@@ -98,6 +108,13 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         return self._read(self.ledger_path(), LEDGER_SCHEMA)
 
+    def consumed(self) -> DataFrame:
+        return self._read(f"{self.root}/mart/_consumed", CONSUMED_SCHEMA)
+
+    def record_consumed(self, rows: DataFrame) -> None:
+        (rows.select(*CONSUMED_SCHEMA.fieldNames()).write.mode("append")
+         .parquet(f"{self.root}/mart/_consumed"))
+
     def staging_is_empty(self, before=None) -> bool:
         """True when no staging table holds a row (of a batch before ``before``).
 

@@ -16,6 +16,7 @@ however late they land.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,7 +100,8 @@ class LandedFileStager:
                               F.coalesce("lines_read", F.lit(0).cast("bigint")).alias("lines_read"),
                               F.coalesce("lines_staged", F.lit(0).cast("bigint"))
                               .alias("lines_staged"),
-                              F.lit(f"epoch-{epoch_id}").alias("run_id")))
+                              F.lit(f"epoch-{epoch_id}").alias("run_id"),
+                              F.lit(time.time_ns()).alias("loaded_seq")))
             self.wh.record_loads(record)
             changed.update(r["batch_date"] for r in files.select("batch_date").distinct().collect())
         if changed and self.on_staged is not None:
