@@ -97,3 +97,26 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
                           ["file_id", "_block"])
     return numbered.withColumn(
         "line_no", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint"))
+
+
+def read_snapshot(spark: SparkSession, files: DataFrame, feed: str, base: str = "",
+                  multi_line: bool = False) -> DataFrame:
+    """Lines of a feed's snapshot files (``kind = 'snapshot'`` in the catalog ``files``)."""
+    chosen = files.where((F.col("feed") == feed) & (F.col("kind") == "snapshot"))
+    return read_feed_csv(spark, chosen, feed, base, multi_line)
+
+
+def read_increment(spark: SparkSession, files: DataFrame, feed: str, ds, base: str = "",
+                   multi_line: bool = False) -> DataFrame:
+    """Lines of a feed's increment for business date ``ds``, latest delivery per shard.
+
+    Fails when the catalog has no increment file of the feed for ``ds``.
+    """
+    slot = Window.partitionBy("shard")
+    chosen = (files.where((F.col("feed") == feed) & (F.col("kind") == "increment")
+                          & (F.col("batch_date") == F.lit(str(ds)).cast("date")))
+              .withColumn("_top", F.max("delivery").over(slot))
+              .where(F.col("delivery") == F.col("_top")).drop("_top"))
+    if chosen.isEmpty():
+        raise FileNotFoundError(f"no {feed} increment file for {ds}")
+    return read_feed_csv(spark, chosen, feed, base, multi_line)

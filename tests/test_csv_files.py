@@ -70,3 +70,19 @@ def test_line_numbers_survive_split_files(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(i, i) for i in range(1, 3001)]
+
+
+def test_snapshot_and_increment_readers(spark, tmp_path):
+    import pytest
+
+    from starmart.sources.csv_files import read_increment, read_snapshot
+    cat = _catalog(spark, tmp_path).selectExpr(
+        "*", "'user_order_log' AS feed",
+        "CASE WHEN file_id = 1 THEN 'snapshot' ELSE 'increment' END AS kind",
+        "1 AS delivery", "0 AS shard")
+    assert read_snapshot(spark, cat, "user_order_log", f"{tmp_path}/").count() == 2
+    inc = read_increment(spark, cat, "user_order_log", "2025-01-07", f"{tmp_path}/")
+    assert inc.count() == 3
+    assert read_increment(spark, cat, "user_order_log", "2025-01-08", f"{tmp_path}/").count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_increment(spark, cat, "user_order_log", "2025-02-01", f"{tmp_path}/")
