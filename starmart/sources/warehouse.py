@@ -190,6 +190,23 @@ class Warehouse:
         cols = MART_SCHEMAS["f_customer_retention"].fieldNames()
         rows.select(*cols).write.mode("overwrite").parquet(self.mart_path("f_customer_retention"))
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register staging and mart tables as temporary views for ``spark.sql``.
+
+        Staging tables are named ``staging_<feed>``, mart tables by their own
+        names (``d_item``, ``f_sales``, ...).  Returns the registered names.
+        """
+        names = []
+        for feed in FEEDS:
+            name = f"{prefix}staging_{feed}"
+            self.staging(feed).createOrReplaceTempView(name)
+            names.append(name)
+        for table in MART_SCHEMAS:
+            name = f"{prefix}{table}"
+            self.mart(table).createOrReplaceTempView(name)
+            names.append(name)
+        return names
+
     def materialize(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result once and read it back, cutting its lineage."""
         path = f"{self.root}/work/{name}"

@@ -50,3 +50,16 @@ def test_replayed_day_changes_nothing(spark, sf0001):
              marts.run_business_day(tables, wh, START + dt.timedelta(days=1)).collect()}
     assert state(Warehouse(spark, wh.root)) == before
     assert all(again[t] == 0 for t in ("d_calendar", "d_item", "d_customer", "d_city"))
+
+
+def test_marts_answer_sql(spark, sf0001):
+    tables = FeedTables(spark, sf0001)
+    wh = Warehouse(spark, new_work_dir(spark, "sql-test"))
+    stage_history(tables, wh, batch_upto=END)
+    marts.backfill_marts(wh, START, END)
+    wh.register_views(prefix="t_")
+    by_sql = spark.sql("""
+        SELECT c.year_actual, count(*) AS n, sum(s.payment_amount) AS revenue
+        FROM t_f_sales s JOIN t_d_calendar c ON s.date_id = c.date_id
+        GROUP BY c.year_actual""").collect()
+    assert sum(r.n for r in by_sql) == wh.mart("f_sales").where("date_id IS NOT NULL").count()
