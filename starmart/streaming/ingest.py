@@ -93,7 +93,9 @@ class LandedFileStager:
             if files.isEmpty():
                 continue
             staged = replace_slots(self.tables, self.wh, feed, files)
-            record = (files.join(self.tables.line_counts(feed), "file_id", "left")
+            read = (self.tables.lines(feed).join(files.select("file_id"), "file_id", "left_semi")
+                    .groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_read")))
+            record = (files.join(read, "file_id", "left")
                       .join(staged, ["batch_date", "shard"], "left")
                       .select(F.col("batch_date").alias("business_date"), "feed", "batch_date",
                               "shard", "file_id", "delivery", F.lit(STREAM_BRANCH).alias("branch"),
