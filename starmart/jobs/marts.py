@@ -24,7 +24,7 @@ from starmart.operators.cleaning import clean_lines
 from starmart.operators.joins import join_small
 from starmart.plans import marts
 from starmart.plans.loads import load_day, loadable_files, stage_history
-from starmart.schemas import FEEDS, MART_SCHEMAS
+from starmart.schemas import DIMENSIONS, FEEDS, MART_SCHEMAS, ORDERS
 from starmart.session import new_work_dir
 from starmart.sources.feed_tables import FeedTables
 from starmart.sources.warehouse import Warehouse
@@ -37,21 +37,23 @@ def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
-def prepare_day(spark: SparkSession, root: str, ds, purpose: str) -> Warehouse:
+def prepare_day(spark: SparkSession, root: str, ds, purpose: str,
+                tables=marts.MART_TABLES, feeds=FEEDS) -> Warehouse:
     """Staging and marts as the runs before ``ds`` left them, then ``ds``'s load.
 
     Batches before ``ds`` are staged and their marts built in one pass each;
     ``ds``'s files are then loaded by the daily load, so the refresh for ``ds``
-    finds them in the load ledger as not yet read.
+    finds them in the load ledger as not yet read.  ``tables`` and ``feeds``
+    limit the earlier state built to what the date's job reads.
     """
-    tables = FeedTables(spark, root)
-    start, _ = load_window(tables)
+    export = FeedTables(spark, root)
+    start, _ = load_window(export)
     wh = Warehouse(spark, new_work_dir(spark, purpose))
     ds = _as_date(ds)
     before = ds - dt.timedelta(days=1)
-    stage_history(tables, wh, batch_upto=before)
-    marts.backfill_marts(wh, start, before)
-    load_day(tables, wh, ds)
+    stage_history(export, wh, batch_upto=before, feeds=feeds)
+    marts.backfill_marts(wh, start, before, tables=tables)
+    load_day(export, wh, ds)
     return wh
 
 
@@ -66,7 +68,8 @@ def backfilled(spark: SparkSession, root: str, purpose: str) -> tuple[Warehouse,
 
 
 def _delta(spark, root, table, ds) -> DataFrame:
-    wh = prepare_day(spark, root, ds, f"{table}-delta")
+    feeds = FEEDS if table == "d_calendar" else (ORDERS,)
+    wh = prepare_day(spark, root, ds, f"{table}-delta", tables=(table,), feeds=feeds)
     return marts.refresh_dimension(wh, table, ds)
 
 
@@ -92,7 +95,7 @@ def city_dim_delta(spark: SparkSession, root: str, ds=BOOTSTRAP_DATE) -> DataFra
 
 def sales_fact_day(spark: SparkSession, root: str, ds=DEFAULT_BUSINESS_DATE) -> DataFrame:
     """The day's shipped lines with their calendar key, written as the fact's ``ds`` slice."""
-    wh = prepare_day(spark, root, ds, "sales-day")
+    wh = prepare_day(spark, root, ds, "sales-day", tables=DIMENSIONS)
     for table in ("d_calendar", "d_item", "d_customer", "d_city"):
         marts.refresh_dimension(wh, table, ds)
     return marts.refresh_sales_day(wh, ds).drop("business_date")

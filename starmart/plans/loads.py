@@ -115,14 +115,15 @@ def staged_counts(wh: Warehouse) -> DataFrame:
 
 
 def stage_history(tables: FeedTables, wh: Warehouse, batch_upto=None,
-                  files: DataFrame | None = None) -> None:
+                  files: DataFrame | None = None, feeds=FEEDS) -> None:
     """Write staging as the daily loads up to ``batch_upto`` leave it, one write per feed.
 
     ``files`` may give a catalog whose ``is_latest`` marks the delivery to stage
-    for every slot; by default it is the highest loadable delivery.
+    for every slot; by default it is the highest loadable delivery.  ``feeds``
+    limits the feeds written.
     """
     catalog = files if files is not None else loadable_files(tables)
-    for feed in FEEDS:
+    for feed in feeds:
         lines = tables.file_lines(feed, files=catalog, batch_upto=batch_upto)
         wh.write_staging(feed, clean_lines(lines, feed))
 
