@@ -136,8 +136,8 @@ def replace_slots(tables: FeedTables, wh: Warehouse, feed: str, files: DataFrame
     slot.  Returns per slot the lines staged now.
     """
     slot = ["batch_date", "shard"]
-    lines = clean_lines(tables.file_lines(feed, files=files.withColumn("is_latest", F.lit(True))),
-                        feed)
+    chosen = files.withColumn("is_latest", F.lit(True))
+    lines = clean_lines(tables.file_lines(feed, files=chosen, files_bound=files.count()), feed)
     wh.replace_staging_slots(feed, lines)
     slots = files.select(*slot).distinct()
     staged = (wh.staging(feed).join(slots, slot, "left_semi")

@@ -72,12 +72,14 @@ class FeedTables:
         return self._file_count
 
     def file_lines(self, feed: str, *, latest_only: bool = True, kind: str | None = None,
-                   batch_upto=None, batch_on=None, files: DataFrame | None = None) -> DataFrame:
+                   batch_upto=None, batch_on=None, files: DataFrame | None = None,
+                   files_bound: int | None = None) -> DataFrame:
         """Lines of a feed's files with each line's file attributes.
 
         ``latest_only`` keeps the highest delivery per batch_date and shard;
         ``batch_upto``/``batch_on`` restrict batch dates; ``files`` may give an
-        already filtered catalog.
+        already filtered catalog, and ``files_bound`` a bound on its rows (by
+        default the number of delivered files).
         """
         cat = files if files is not None else self.files()
         cat = cat.where(F.col("feed") == feed)
@@ -91,4 +93,5 @@ class FeedTables:
             cat = cat.where(F.col("batch_date") == F.lit(batch_on).cast("date"))
         cat = cat.select("file_id", "batch_date", "shard", "kind", "delivery",
                          "has_uniq_id", "has_status")
-        return join_small(self.lines(feed), cat, "file_id", bound_rows=self.file_count())
+        bound = files_bound if files_bound is not None else self.file_count()
+        return join_small(self.lines(feed), cat, "file_id", bound_rows=bound)
