@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.llm.language import identify_languages
 from starmart.llm.licences import scan_licences
 from starmart.llm.packing import pack_documents
+from starmart.llm.secrets import secret_report
 from starmart.llm.tables import read_table
 
 
@@ -30,3 +31,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices of every document."""
     return scan_licences(read_table(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, by kind and place."""
+    return secret_report(read_table(spark, root, "documents"))
