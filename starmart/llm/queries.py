@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.language import identify_languages
 from starmart.llm.licences import scan_licences
+from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.secrets import secret_report
 from starmart.llm.tables import read_table
@@ -36,3 +37,8 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document, by kind and place."""
     return secret_report(read_table(spark, root, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicates(read_table(spark, root, "documents"), words=4)
