@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.language import identify_languages
 from starmart.llm.licences import scan_licences
+from starmart.llm.lines import without_repeated_lines
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.secrets import secret_report
@@ -42,3 +43,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates(read_table(spark, root, "documents"), words=4)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the lines taken out that an earlier document, or its own text, already has."""
+    return without_repeated_lines(read_table(spark, root, "documents"))
