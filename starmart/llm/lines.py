@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import stored
+from starmart.llm.words import word_hashes
 
 #: Lines of fewer words must be equal to count as repeats: one word is too much of them.
 LEAST_WORDS = 8
@@ -32,7 +32,7 @@ class LineHashes:
 
     def __init__(self, text: bytes) -> None:
         lines = [line.split() for line in text.lower().split(b"\n")]
-        words = np.array([xxhash.xxh64_intdigest(word) for line in lines for word in line], np.uint64)
+        words = word_hashes([word for line in lines for word in line])
         self.ends = np.cumsum([len(line) for line in lines])
         self.starts = self.ends - [len(line) for line in lines]
         powers = np.full(len(words) + 1, _FACTOR, np.uint64)
@@ -46,10 +46,10 @@ class LineHashes:
         """The hash of the words from start to end, the same wherever they stand."""
         return (self.sums[end] - self.sums[start]) * self.inverse[start]
 
-    def without_each(self, line: int) -> np.ndarray:
-        """The hashes of a line without its first word, without its second, and so on."""
+    def without(self, line: int, places: np.ndarray) -> np.ndarray:
+        """The hashes of a line without the word at each of the places."""
         start, end = self.starts[line], self.ends[line]
-        at = np.arange(start, end)
+        at = start + places
         before, after = self.sums[at] - self.sums[start], self.sums[end] - self.sums[at + 1]
         return (before + after * np.uint64(_INVERSE)) * self.inverse[start]
 
@@ -100,24 +100,33 @@ WHOLE, SHORTER, REPLACED = 0, 1, 2
 
 
 def deletion_variants(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The deletion neighbourhoods of chosen lines (doc_id, line_nos); the row of the whole line holds its text."""
+    """The deletion neighbourhoods of chosen lines; the row of the whole line holds its text.
+
+    `sides` has twice the number of each line that starts like another one, and one more than that where it
+    ends like another one. Words within the common end need not be left out.
+    """
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
-            for doc_id, text, numbers in zip(batch["doc_id"], batch["text"], batch["line_nos"]):
-                hashes, lines = LineHashes(text), text.split(b"\n")
-                for number in numbers:
-                    shorter = hashes.without_each(number)
-                    words = len(shorter)
-                    whole = mixed(hashes.run(hashes.starts[[number]], hashes.ends[[number]]), 2 * words)
-                    placed = mixed(shorter + np.arange(words, dtype=np.uint64) * np.uint64(_FACTOR), 2 * words + 1)
-                    line = np.full(2 * words + 1, None, object)
+            for doc_id, text, sides in zip(batch["doc_id"], batch["text"], batch["sides"]):
+                numbers, lines = np.unique(sides // 2), text.split(b"\n")
+                hashes = LineHashes(b"\n".join(lines[number] for number in numbers))
+                for at, number in enumerate(numbers):
+                    words = int(hashes.ends[at] - hashes.starts[at])
+                    common = int(end_length(np.array(words - 1)))
+                    first = common if 2 * number in sides and 2 * number + 1 not in sides else 0
+                    last = words - common if 2 * number not in sides else words
+                    places = np.arange(first, last)
+                    shorter = hashes.without(at, places)
+                    whole = mixed(hashes.run(hashes.starts[[at]], hashes.ends[[at]]), 2 * words)
+                    placed = mixed(shorter + places.astype(np.uint64) * np.uint64(_FACTOR), 2 * words + 1)
+                    rows = 2 * len(places) + 1
+                    line = np.full(rows, None, object)
                     line[0] = lines[number]
                     parts.append((
-                        np.full(2 * words + 1, doc_id), np.full(2 * words + 1, number),
-                        np.concatenate((whole, mixed(shorter, 2 * (words - 1)), placed)),
-                        np.repeat([WHOLE, SHORTER, REPLACED], [1, words, words]), line,
+                        np.full(rows, doc_id), np.full(rows, number), np.concatenate((whole, mixed(shorter, 2 * (words - 1)), placed)),
+                        np.repeat([WHOLE, SHORTER, REPLACED], [1, len(places), len(places)]), line,
                     ))
             yield columns(VARIANTS, parts)
 
@@ -151,11 +160,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     first = lines.groupBy("content").agg(F.min(place).alias("first"))
     equal = lines.join(first, "content").where(place != F.col("first")).select("doc_id", "line_no", "first")
 
-    hashes = F.array("head", "tail", "other_head", "other_tail")
-    kinds = lines.where(F.col("words") >= LEAST_WORDS).groupBy("content").agg(F.min(F.struct("doc_id", "line_no", hashes.alias("ends"))).alias("line"))
-    ends = kinds.select("line.doc_id", "line.line_no", F.explode(F.array_distinct("line.ends")).alias("end"))
+    # Each end with the number of its line and side; a line's two lengths of end are often the same.
+    ends = [F.struct((F.col("line_no") * 2 + side).alias("side"), F.col(end).alias("end")) for end, side in (("head", 0), ("tail", 1), ("other_head", 0), ("other_tail", 1))]
+    kinds = lines.where(F.col("words") >= LEAST_WORDS).groupBy("content").agg(F.min(F.struct("doc_id", "line_no", F.array_distinct(F.array(*ends)).alias("ends"))).alias("line"))
+    ends = kinds.select("line.doc_id", F.inline("line.ends"))
     shared = ends.groupBy("end").count().where("count > 1")
-    chosen = ends.join(shared, "end", "left_semi").groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
+    chosen = ends.join(shared, "end", "left_semi").groupBy("doc_id").agg(F.collect_set("side").alias("sides"))
 
     variants = stored(deletion_variants(documents, chosen), "line-variants")
     earliest = variants.groupBy("variant").agg(

@@ -13,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.tables import stored
+from starmart.llm.words import word_hashes
 
 #: Bands in each of the two collections, and MinHash values in a band. At a similarity of 0.8 a pair
 #: shares a key with probability (1 - (1 - 0.8 ** 2) ** 8) ** 2 = 0.9994.
@@ -32,7 +32,7 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
 
     A text of fewer words has one shingle, all of it; a text without words has none.
     """
-    hashes = np.array([xxhash.xxh64_intdigest(word) for word in (text or b"").lower().split()], np.uint64)
+    hashes = word_hashes((text or b"").lower().split())
     if not len(hashes):
         return hashes
     width = min(words, len(hashes))
