@@ -11,8 +11,11 @@ from starmart.llm.licences import scan_licences
 from starmart.llm.lines import without_repeated_lines
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.packing import pack_documents
+from starmart.llm.pages import extract_pages
 from starmart.llm.secrets import secret_report
 from starmart.llm.tables import read_table
+from starmart.llm.top_matches import top_matches
+from starmart.llm.vector_copies import near_vectors
 
 
 def tokenizer_file(name: str) -> str:
@@ -48,3 +51,19 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the lines taken out that an earlier document, or its own text, already has."""
     return without_repeated_lines(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page, without its site's template."""
+    return extract_pages(read_table(spark, root, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return near_vectors(read_table(spark, root, "embeddings"))
+
+
+def best_vector_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches among all embeddings for every fiftieth one."""
+    embeddings = read_table(spark, root, "embeddings")
+    return top_matches(embeddings, embeddings.where("vec_id % 50 = 0"))
