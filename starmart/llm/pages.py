@@ -35,6 +35,8 @@ ASIDE_WORDS = frozenset(
 
 #: A subtree is part of the template if it stands beside this share of a host's articles, and so many at least.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 8
+#: Tasks that the pages of one host are dealt to, at most.
+HOST_PARTS = 64
 
 
 class Page:
@@ -172,7 +174,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     def text(sources: pd.Series, templates: pd.Series) -> pd.Series:
         return pd.Series([Page(s or "").text(frozenset(() if t is None else t)) for s, t in zip(sources, templates)], dtype=object)
 
-    templates = site_templates(pages).withColumnRenamed("host", "_host")
-    joined = pages.join(templates, host_of() == F.col("_host"), "left")
+    # A host's template is short, so copies of it let the pages of a large host go to many tasks.
+    copies = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("_part")
+    templates = site_templates(pages).select(F.col("host").alias("_host"), "template", copies)
+    part = F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS))
+    joined = pages.join(templates, (host_of() == F.col("_host")) & (part == F.col("_part")), "left")
     found = joined.select("page_id", "url", F.pandas_udf(text, "string")("html", "template").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
