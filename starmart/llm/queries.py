@@ -12,6 +12,7 @@ from starmart.llm.lines import without_repeated_lines
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.pages import extract_pages
+from starmart.llm.pieces import encode_documents
 from starmart.llm.secrets import secret_report
 from starmart.llm.tables import read_table
 from starmart.llm.top_matches import top_matches
@@ -67,3 +68,8 @@ def best_vector_matches(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches among all embeddings for every fiftieth one."""
     embeddings = read_table(spark, root, "embeddings")
     return top_matches(embeddings, embeddings.where("vec_id % 50 = 0"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return encode_documents(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
