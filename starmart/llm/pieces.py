@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Words and pairs of pieces that a worker remembers; beyond this it starts afresh.
-MOST_REMEMBERED = 600_000
+MOST_REMEMBERED = 250_000
 
 
 class PieceIds(dict):
@@ -141,7 +141,7 @@ def model_of(file: str) -> Pieces:
 
 
 #: Texts encoded together: more share more prefixes, fewer take less memory.
-BATCH_TEXTS = 2000
+BATCH_TEXTS = 1000
 
 
 def encoded(text: Column, model_file: str) -> Column:
