@@ -35,6 +35,8 @@ ASIDE_WORDS = frozenset(
 
 #: A subtree is part of the template if it stands beside this share of a host's articles, and so many at least.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 8
+#: Stands for a subtree that every page has, to count the host's articles.
+EVERY_PAGE = 0
 #: Tasks that the pages of one host are dealt to, at most.
 HOST_PARTS = 64
 
@@ -152,15 +154,14 @@ def site_templates(pages: DataFrame) -> DataFrame:
                 page = Page(source)
                 hashes = page.hashes()
                 article = next((hashes[page.names.index(root)] for root in ("article", "main", "body") if root in page.names), hashes[0])
-                found += [(host, subtree, article) for subtree in {None, *hashes}]
-            yield pd.DataFrame(found, columns=["host", "subtree", "article"]).astype({"subtree": "Int64"})
+                found += [(host, subtree, article) for subtree in {EVERY_PAGE, *hashes}]
+            yield pd.DataFrame(found, columns=["host", "subtree", "article"])
 
     parsed = pages.where("html is not null").select(host_of().alias("host"), "html").where("host != ''")
     standing = parsed.mapInPandas(subtrees, "host string, subtree bigint, article bigint").distinct()
     counts = stored(standing.groupBy("host", "subtree").count(), "subtree-counts")
-    # Every page has one row without a subtree, which counts the host's articles.
-    total = counts.where("subtree is null").select("host", F.col("count").alias("pages"))
-    common = counts.where(f"subtree is not null and count >= {TEMPLATE_PAGES}").join(total, "host").where(F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
+    total = counts.where(F.col("subtree") == EVERY_PAGE).select("host", F.col("count").alias("pages"))
+    common = counts.where((F.col("subtree") != EVERY_PAGE) & (F.col("count") >= TEMPLATE_PAGES)).join(total, "host").where(F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
     return common.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 
