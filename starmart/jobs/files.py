@@ -98,3 +98,9 @@ def read_order_increment(spark: SparkSession, root: str, ds=DEFAULT_BUSINESS_DAT
     if files.isEmpty():
         raise FileNotFoundError(f"no {ORDERS} increment file for {ds}")
     return _read_orders(t, files)
+
+
+def staging_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, batch date and shard: lines the load ledger recorded and lines staging holds."""
+    tables = FeedTables(spark, root)
+    return file_ops.staging_reconciliation(tables.table("load_ledger"), tables.table("staged_lines"))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from starmart.operators import facts, reports, sketches
 from starmart.operators.cleaning import staged_lines
 from starmart.schemas import ACTIVITY, ORDERS, RESEARCH
+from starmart.session import new_work_dir
 from starmart.sources.feed_tables import FeedTables
+from starmart.sources.warehouse import Warehouse
 
 
 def _orders(spark: SparkSession, root: str) -> DataFrame:
@@ -90,8 +92,10 @@ def customer_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
-    """The weekly retention fact over all staged lines (week numbers without year)."""
-    return facts.retention_weekly(_orders(spark, root))
+    """Write the weekly retention fact over all staged lines in full, and return what was written."""
+    wh = Warehouse(spark, new_work_dir(spark, "retention"))
+    wh.overwrite_retention(facts.retention_weekly(_orders(spark, root)))
+    return wh.mart("f_customer_retention")
 
 
 def customer_retention_monthly(spark: SparkSession, root: str) -> DataFrame:

@@ -79,6 +79,8 @@ def new_rows(candidates: DataFrame, existing: DataFrame, key: str, table: str =
     """
     n, nn = stats if stats is not None else key_stats(existing, key)
     if n == 0:
+        if not candidates.where(F.col(key).isNull()).isEmpty():
+            log.warning("a null %s enters %s; NOT IN will admit no later rows", key, table or "dimension")
         return candidates
     if nn < n:
         log.warning("%s holds a null %s; NOT IN admits no new rows", table or "dimension", key)

@@ -27,10 +27,29 @@ def arrival_lateness(files: DataFrame) -> DataFrame:
         "file_id", "feed", "kind", "batch_date",
         (micros.cast("double") / 3.6e9).alias("hours_late"),
         F.coalesce(earliest_later < F.col("landed_at"), F.lit(False)).alias("out_of_order"),
-        (~F.col("is_latest")).alias("redelivered"))
+        F.col("superseded").alias("redelivered"))
     return out.where(F.col("kind") == "increment").drop("kind")
 
 
+def staging_reconciliation(ledger: DataFrame, staged: DataFrame) -> DataFrame:
+    """Lines that each slot's last load recorded against the lines that staging holds.
+
+    A slot is complete when both agree and no line was written twice; a load that
+    stopped midway recorded nothing.  Lines are counted per number first, so a large
+    slot is reduced before it moves.
+    """
+    slot = ["feed", "batch_date", "shard"]
+    recorded = ledger.groupBy(*slot).agg(F.max_by("lines_written", "load_id").alias("recorded_lines"))
+    held = (staged.groupBy(*slot, "line_no").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(*slot).agg(F.sum("n").alias("held_lines"), F.sum(F.col("n") - 1).alias("repeated_lines")))
+    zero = F.lit(0).cast("bigint")
+    both = recorded.join(held, slot, "full").withColumns(
+        {c: F.coalesce(c, zero) for c in ("held_lines", "repeated_lines")})
+    agrees = (F.col("recorded_lines") == F.col("held_lines")) & (F.col("repeated_lines") == 0)
+    return both.select(*slot, "recorded_lines", "held_lines", "repeated_lines",
+                       F.coalesce(agrees, F.lit(False)).alias("complete"))
+
+
 def _feed_lists(mapping: dict[str, list[str]]):
     expr = None
     for feed in FEEDS:

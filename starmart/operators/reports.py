@@ -241,15 +241,14 @@ def customer_city_spread(orders: DataFrame) -> DataFrame:
 
 def name_conflicts(orders: DataFrame) -> DataFrame:
     """Item, city and customer ids seen with more than one spelling of their name."""
-    spellings = [
-        orders.select(F.lit("item").alias("entity"), F.col("item_id").alias("id"),
-                      F.col("item_name").alias("name"), F.lit(None).cast("string").alias("n2")),
-        orders.select(F.lit("city").alias("entity"), F.col("city_id").alias("id"),
-                      F.col("city_name").alias("name"), F.lit(None).cast("string").alias("n2")),
-        orders.select(F.lit("customer").alias("entity"), F.col("customer_id").alias("id"),
-                      F.col("first_name").alias("name"), F.col("last_name").alias("n2")),
-    ]
-    distinct = (spellings[0].unionByName(spellings[1]).unionByName(spellings[2])
+    def spelling(entity: str, key: str, name: str, second=F.lit(None).cast("string")):
+        return F.struct(F.lit(entity).alias("entity"), F.col(key).alias("id"),
+                        F.col(name).alias("name"), second.alias("n2"))
+
+    # One pass over the lines: each gives its three names.
+    names = F.array(spelling("item", "item_id", "item_name"), spelling("city", "city_id", "city_name"),
+                    spelling("customer", "customer_id", "first_name", F.col("last_name")))
+    distinct = (orders.select(F.inline(names))
                 .where(F.col("id").isNotNull())
                 .groupBy("entity", "id", "name", "n2").agg(F.lit(1).alias("_one")))
     shown = F.when(F.col("entity") == "customer",

@@ -31,12 +31,16 @@ def approx_weekly_refunded_customers(orders: DataFrame, rsd: float = SKETCH_RSD)
             .agg(F.approx_count_distinct("customer_id", rsd).alias("refunded_count")))
 
 
-def approx_item_buyers_weekly(orders: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Approximate distinct buyers per ISO week-year, week and item of shipped lines."""
+def approx_item_buyers_weekly(orders: DataFrame, registers_log2: int = 14) -> DataFrame:
+    """Approximate distinct buyers per ISO week-year, week and item of shipped lines.
+
+    Most items have a few buyers a week.  These sketches start small and grow with
+    what they count, unlike those of ``approx_count_distinct``.
+    """
     d = line_date()
     return (orders.where((F.col("status") == SHIPPED) & F.col("date_time").isNotNull())
             .groupBy(iso_year(d).alias("iso_year"), iso_week(d).alias("week"), "item_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("buyers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", registers_log2)).alias("buyers")))
 
 
 def heavy_hitter_items(orders: DataFrame, threshold: float = 0.01) -> DataFrame:

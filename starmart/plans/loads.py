@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 SNAPSHOT = "snapshot"
 INCREMENT = "increment"
+REDELIVERY = "redelivery"
 
 
 def loadable_files(tables: FeedTables) -> DataFrame:
@@ -43,15 +44,19 @@ def _slot_files(tables: FeedTables, feed: str, kind: str, ds=None) -> DataFrame:
     return files
 
 
-def _report(tables: FeedTables, feed: str, files: DataFrame, staged: DataFrame,
+def slot_report(tables: FeedTables, feed: str, files: DataFrame, staged: DataFrame,
             branch: str, run_id: str, ds) -> DataFrame:
-    """Per file slot: lines read from the file and lines now staged for it."""
-    read = tables.line_counts(feed)
+    """Per file slot: lines read from the file and lines now staged for it.
+
+    Without ``ds`` each slot counts for its own batch date.
+    """
+    read = tables.line_counts(feed, files)
+    day = F.col("batch_date") if ds is None else F.lit(str(ds)).cast("date")
     kept = staged.groupBy("batch_date", "shard").agg(F.count(F.lit(1)).alias("lines_staged"))
     slots = files.select(F.lit(feed).alias("feed"), "batch_date", "shard", "file_id", "delivery")
     out = (join_small(slots, read, "file_id", "left", bound_rows=tables.file_count())
            .join(kept, ["batch_date", "shard"], "left"))
-    return out.select(F.lit(str(ds)).cast("date").alias("business_date"), "feed", "batch_date", F.col("shard").cast("int"), "file_id",
+    return out.select(day.alias("business_date"), "feed", "batch_date", F.col("shard").cast("int"), "file_id",
                       F.col("delivery").cast("int"), F.lit(branch).alias("branch"),
                       F.coalesce("lines_read", F.lit(0).cast("bigint")).alias("lines_read"),
                       F.coalesce("lines_staged", F.lit(0).cast("bigint")).alias("lines_staged"),
@@ -76,7 +81,7 @@ def load_feed(tables: FeedTables, wh: Warehouse, feed: str, kind: str, ds,
         day = cleaned if len(dates) == 1 else cleaned.where(F.col("batch_date") == F.lit(d))
         wh.replace_staging_day(feed, d, day)
     staged = wh.staging(feed).where(F.col("batch_date").isin(dates))
-    return _report(tables, feed, files, staged, kind, run_id, ds)
+    return slot_report(tables, feed, files, staged, kind, run_id, ds)
 
 
 def load_day(tables: FeedTables, wh: Warehouse, ds, feeds=FEEDS) -> str:
@@ -95,7 +100,8 @@ def load_day(tables: FeedTables, wh: Warehouse, ds, feeds=FEEDS) -> str:
 
 def partly_loaded_dates(wh: Warehouse, feeds=FEEDS) -> list:
     """Business dates whose load recorded some feeds but not all of them."""
-    per_date = (wh.ledger().groupBy("business_date")
+    daily = wh.ledger().where(F.col("branch").isin(SNAPSHOT, INCREMENT))
+    per_date = (daily.groupBy("business_date")
                 .agg(F.count_distinct("feed").alias("feeds")))
     rows = per_date.where(F.col("feeds") < len(feeds)).orderBy("business_date").collect()
     return [r["business_date"] for r in rows]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.files import header_is_valid
 from starmart.operators.joins import join_small
 from starmart.schemas import LINE_TABLES
 
@@ -18,10 +19,13 @@ FILE_TABLE = "feed_files"
 
 
 def file_catalog(feed_files: DataFrame) -> DataFrame:
-    """Files with header flags and whether each is the latest delivery of its slot.
+    """Files with header flags and whether each is the delivery of its slot that counts.
 
-    A slot is (feed, batch_date, shard); a re-delivery replaces earlier ones.
+    A slot is (feed, batch_date, shard).  ``is_latest`` marks its highest delivery with
+    a valid header, so a re-delivery that can't be loaded leaves the earlier one in
+    place; ``superseded`` tells that any higher delivery has landed.
     """
+    valid = header_is_valid()
     slot = Window.partitionBy("feed", "batch_date", "shard")
     return feed_files.select(
         "file_id", "feed", "kind", "batch_date", "shard", "delivery", "file_name", "header",
@@ -29,7 +33,9 @@ def file_catalog(feed_files: DataFrame) -> DataFrame:
         F.array_contains("header", "id").alias("has_id"),
         F.array_contains("header", "uniq_id").alias("has_uniq_id"),
         F.array_contains("header", "status").alias("has_status"),
-        (F.col("delivery") == F.max("delivery").over(slot)).alias("is_latest"),
+        F.coalesce(valid & (F.col("delivery") == F.max(F.when(valid, F.col("delivery"))).over(slot)),
+                   F.lit(False)).alias("is_latest"),
+        (F.col("delivery") < F.max("delivery").over(slot)).alias("superseded"),
     )
 
 
@@ -39,9 +45,6 @@ class FeedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._file_count = None
-        self._files = None
-        self._line_counts = {}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
@@ -50,26 +53,28 @@ class FeedTables:
         return self.table(FILE_TABLE)
 
     def files(self) -> DataFrame:
-        """The file catalog, kept in memory for the jobs of one run (one row per file)."""
-        if self._files is None:
-            self._files = file_catalog(self.feed_files()).persist()
-        return self._files
+        """The file catalog (one row per file), read anew so that it has files landed meanwhile."""
+        return file_catalog(self.feed_files())
 
-    def line_counts(self, feed: str) -> DataFrame:
-        """Lines per delivered file of a feed (one row per file), kept for the run."""
-        if feed not in self._line_counts:
-            self._line_counts[feed] = (self.lines(feed).groupBy("file_id")
-                                       .agg(F.count(F.lit(1)).alias("lines_read")).persist())
-        return self._line_counts[feed]
+    def line_counts(self, feed: str, files: DataFrame) -> DataFrame:
+        """Lines of each of the given files that has any."""
+        lines = self.lines(feed, files).join(files.select("file_id"), "file_id", "left_semi")
+        return lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_read"))
 
-    def lines(self, feed: str) -> DataFrame:
-        return self.table(LINE_TABLES[feed])
+    def lines(self, feed: str, files: DataFrame | None = None) -> DataFrame:
+        """A feed's lines; with ``files``, only those in the range of their ids.
+
+        The range reaches the scan, which then skips the row groups of other files.
+        """
+        lines = self.table(LINE_TABLES[feed])
+        if files is None:
+            return lines
+        first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+        return lines.where(F.col("file_id").between(first, last))
 
     def file_count(self) -> int:
         """Number of delivered files; bounds every file subset joined to lines."""
-        if self._file_count is None:
-            self._file_count = self.feed_files().count()
-        return self._file_count
+        return self.feed_files().count()
 
     def file_lines(self, feed: str, *, latest_only: bool = True, kind: str | None = None,
                    batch_upto=None, batch_on=None, files: DataFrame | None = None,
@@ -94,4 +99,5 @@ class FeedTables:
         cat = cat.select("file_id", "batch_date", "shard", "kind", "delivery",
                          "has_uniq_id", "has_status")
         bound = files_bound if files_bound is not None else self.file_count()
-        return join_small(self.lines(feed), cat, "file_id", bound_rows=bound)
+        chosen = files is not None or kind is not None or batch_on is not None
+        return join_small(self.lines(feed, cat if chosen else None), cat, "file_id", bound_rows=bound)

@@ -133,14 +133,14 @@ class Warehouse:
         """Replace a whole staging table with ``lines`` (partitioned by batch date and shard)."""
         cols = staging_schema(feed).fieldNames()
         (lines.select(*cols).hint("rebalance", "batch_date", "shard")
-         .sortWithinPartitions(_event_order(feed)).write.mode("overwrite")
+         .sortWithinPartitions("batch_date", "shard", _event_order(feed)).write.mode("overwrite")
          .partitionBy("batch_date", "shard").parquet(self.staging_path(feed)))
 
     def replace_staging_day(self, feed: str, ds, lines: DataFrame) -> None:
         """Replace one batch date of a staging table; an empty ``lines`` empties it."""
         cols = [c for c in staging_schema(feed).fieldNames() if c != "batch_date"]
         path = f"{self.staging_path(feed)}/batch_date={_day(ds)}"
-        (lines.select(*cols).hint("rebalance", "shard").sortWithinPartitions(_event_order(feed))
+        (lines.select(*cols).hint("rebalance", "shard").sortWithinPartitions("shard", _event_order(feed))
          .write.mode("overwrite").partitionBy("shard").parquet(path))
 
     def replace_staging_slots(self, feed: str, lines: DataFrame) -> None:
@@ -151,7 +151,7 @@ class Warehouse:
         """
         cols = staging_schema(feed).fieldNames()
         (lines.select(*cols).hint("rebalance", "batch_date", "shard")
-         .sortWithinPartitions(_event_order(feed)).write.mode("overwrite")
+         .sortWithinPartitions("batch_date", "shard", _event_order(feed)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_date", "shard").parquet(self.staging_path(feed)))
 

@@ -93,8 +93,7 @@ class LandedFileStager:
             if files.isEmpty():
                 continue
             staged = replace_slots(self.tables, self.wh, feed, files)
-            read = (self.tables.lines(feed).join(files.select("file_id"), "file_id", "left_semi")
-                    .groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_read")))
+            read = self.tables.line_counts(feed, files)
             record = (files.join(read, "file_id", "left")
                       .join(staged, ["batch_date", "shard"], "left")
                       .select(F.col("batch_date").alias("business_date"), "feed", "batch_date",

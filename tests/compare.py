@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["feed_files", "order_log_rows", "activity_log_rows", "research_rows"]
+TABLES = ["feed_files", "order_log_rows", "activity_log_rows", "research_rows",
+          "load_ledger", "staged_lines"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
