@@ -12,7 +12,7 @@ no sums of scores, and the pieces are those of the SentencePiece library.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Words and pairs of pieces that a worker remembers; beyond this it starts afresh.
-MOST_REMEMBERED = 250_000
+MOST_REMEMBERED = 600_000
 
 
 class PieceIds(dict):
@@ -144,18 +144,6 @@ def model_of(file: str) -> Pieces:
 BATCH_TEXTS = 1000
 
 
-def encoded(text: Column, model_file: str) -> Column:
-    """The ids of each whole text; none for a null or empty one."""
-
-    def encode(texts: pd.Series) -> pd.Series:
-        model, found = model_of(model_file), []
-        for at in range(0, len(texts), BATCH_TEXTS):
-            found += model.encode([text or "" for text in texts.iloc[at : at + BATCH_TEXTS]])
-        return pd.Series(found, dtype=object)
-
-    return F.pandas_udf(encode, "array<int>")(text)
-
-
 def decoded(ids: Column, model_file: str) -> Column:
     """The text of an array of ids; null stays null."""
 
@@ -166,11 +154,23 @@ def decoded(ids: Column, model_file: str) -> Column:
     return F.pandas_udf(decode, "string")(ids)
 
 
+ENCODED = "doc_id bigint, ids array<int>, n_ids bigint, restored boolean"
+
+
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     """doc_id, ids, n_ids and `restored`: whether decoding the ids gives the text again.
 
     It doesn't where a text holds the mark for a space itself. Null texts count as empty.
     """
-    found = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("ids", encoded(F.col("text"), model_file))
-    restored = decoded(F.col("ids"), model_file) == F.col("text")
-    return found.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), restored.alias("restored"))
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = model_of(model_file)
+        for batch in batches:
+            for at in range(0, len(batch), BATCH_TEXTS):
+                part = batch.iloc[at : at + BATCH_TEXTS]
+                ids = model.encode(part["text"].tolist())
+                restored = [model.decode(found) == text for found, text in zip(ids, part["text"])]
+                yield pd.DataFrame({"doc_id": part["doc_id"].tolist(), "ids": ids, "n_ids": [len(found) for found in ids], "restored": restored}).astype({"doc_id": "Int64"})
+
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInPandas(encode, ENCODED)
