@@ -12,7 +12,7 @@ no sums of scores, and the pieces are those of the SentencePiece library.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,11 +20,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Words and pairs of pieces that a worker remembers; beyond this it starts afresh.
 MOST_REMEMBERED = 600_000
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Matches the words of a text: runs of characters that pieces join, with the spaces before them.
+
+    No piece reaches from one word into the next, so each has the pieces that it has within the text.
+    Letters and punctuation are usually apart, which leaves far fewer different words.
+    """
+    kin: dict[str, set[str]] = {}
+    for pair in {pair for piece in pieces for pair in zip(piece, piece[1:]) if SPACE not in pair}:
+        joined = set(pair).union(*(kin.get(letter, ()) for letter in pair))
+        for letter in joined:
+            kin[letter] = joined
+    groups = sorted({id(group): group for group in kin.values()}.values(), key=len, reverse=True)
+    runs = [f"[{re.escape(''.join(sorted(group)))}]+" for group in groups]
+    return re.compile(f"{SPACE}*(?:{'|'.join([*runs, f'[^{SPACE}]'])})|{SPACE}+", re.S)
+
+
 class PieceIds(dict):
     """The ids of pieces as bytes, found out when first asked for."""
 
@@ -48,11 +63,16 @@ class Pieces:
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in plain}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(len(model)) if model.is_byte(i)}
         self.unknown = model.unk_id()
-        # The lengths of pieces by their last two letters, longest first.
-        lengths: dict[str, set[int]] = {}
+        self.word = word_pattern(self.ids)
+        # Pieces of two letters or more by their last three letters, or all they have, longest first.
+        endings: dict[str, set[int]] = {}
         for piece in self.ids:
-            lengths.setdefault(piece[-2:], set()).add(len(piece))
-        self.lengths = {ending: sorted(found - {1}, reverse=True) for ending, found in lengths.items()}
+            endings.setdefault(piece[-3:], set()).add(len(piece))
+        self.lengths = {
+            ending: sorted(found | ({2} if ending[-2:] in self.ids else set()), reverse=True)
+            for ending, found in endings.items()
+            if len(ending) > 1
+        }
         self.decoded = [b""] * len(model)
         for piece, i in self.ids.items():
             self.decoded[i] = piece.replace(SPACE, " ").encode()
@@ -81,9 +101,9 @@ class Pieces:
 
     def last_piece(self, word: str, end: int, last: list[str]) -> str:
         """The piece that ends the best segmentation of the word's first `end` letters."""
-        apart = self.apart
-        for length in self.lengths.get(word[end - 2 : end], ()) if end > 1 else ():
-            if length > end or (piece := word[end - length : end]) not in self.ids:
+        apart, ids = self.apart, self.ids
+        for length in self.lengths.get(word[max(end - 3, 0) : end]) or self.lengths.get(word[max(end - 2, 0) : end], ()):
+            if length > end or (piece := word[end - length : end]) not in ids:
                 continue
             if length == end:
                 return piece
@@ -115,7 +135,7 @@ class Pieces:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each whole text."""
-        words = [_WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        words = [self.word.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         new = set().union(*words) - self.words.keys()
         if len(self.words) + len(new) > MOST_REMEMBERED:
             self.words.clear()
