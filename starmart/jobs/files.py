@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators import exports
 from starmart.operators import files as file_ops
 from starmart.operators import reports
 from starmart.operators.cleaning import clean_lines
@@ -104,3 +105,10 @@ def staging_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per feed, batch date and shard: lines the load ledger recorded and lines staging holds."""
     tables = FeedTables(spark, root)
     return file_ops.staging_reconciliation(tables.table("load_ledger"), tables.table("staged_lines"))
+
+
+def malformed_csv_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell of the raw CSV exports that doesn't fit its column's type, and every broken line."""
+    tables = FeedTables(spark, root)
+    files = tables.table("csv_files")
+    return exports.unreadable(exports.read_exports(files, tables.table("csv_lines"), files.count()))

@@ -20,7 +20,7 @@ from starmart.jobs.files import DEFAULT_BUSINESS_DATE
 from starmart.jobs.reports import load_window
 from starmart.operators import dimensions as dims
 from starmart.operators import facts
-from starmart.operators.cleaning import clean_lines
+from starmart.operators.cleaning import clean_lines, staged_lines
 from starmart.operators.joins import join_small
 from starmart.plans import marts
 from starmart.plans.loads import load_day, loadable_files, stage_history
@@ -190,3 +190,20 @@ def sales_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
                for name in keys}
     return (sales.groupBy("business_date")
             .agg(F.count(F.lit(1)).alias("sales_rows"), *missing.values()))
+
+
+def item_dim_history(spark: SparkSession, root: str) -> DataFrame:
+    """The item dimension with history: each name an item has carried and when it held."""
+    return dims.item_versions(staged_lines(FeedTables(spark, root), ORDERS))
+
+
+def restate_sales_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the whole sales fact by all shipped lines on their own date, re-sent lines once.
+
+    Returns the restated lines with their ``uniq_id``, which the fact itself doesn't have.
+    """
+    wh = Warehouse(spark, warehouse or new_work_dir(spark, "restated-sales"))
+    lines = wh.materialize("restated_sales", facts.restated_sales(staged_lines(FeedTables(spark, root), ORDERS)))
+    day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("business_date")
+    wh.write_sales(lines.select("*", day).hint("rebalance", "business_date"))
+    return lines

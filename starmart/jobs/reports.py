@@ -167,3 +167,8 @@ def business_dates(spark: SparkSession, start, end) -> DataFrame:
     return spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"),
                                                       F.lit(end).cast("date")))
                                  .alias("business_date"))
+
+
+def activity_to_order_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and action, how many acting customers buy within a week."""
+    return reports.activity_to_order_conversion(staged_lines(FeedTables(spark, root), ACTIVITY), _orders(spark, root))

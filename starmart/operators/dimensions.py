@@ -163,3 +163,24 @@ def calendar_history(orders: DataFrame, activity: DataFrame, research: DataFrame
              .unionByName(in_range(research, start, end)
                           .select(F.col("date_id").cast("date").alias("date_actual"), "day")))
     return admission_history(dates, date_key(F.col("date_actual")), ["date_actual"])
+
+
+def item_versions(orders: DataFrame) -> DataFrame:
+    """Each name an item has carried and when it held; a name that returns is a new version.
+
+    Lines are compared within an hour first. Only those that start a run of one name there go on
+    to the comparison over an item's whole history, so a hot item is no burden to one task.
+    """
+    order = ["date_time", "file_id", "line_no"]
+    lines = orders.select("item_id", "item_name", *order).dropna(subset=["item_id", "item_name", "date_time"])
+
+    def starts(rows: DataFrame, *within) -> DataFrame:
+        before = F.lag("item_name").over(Window.partitionBy("item_id", *within).orderBy(*order))
+        return rows.withColumn("_before", before).where(~F.col("item_name").eqNullSafe(F.col("_before"))).drop("_before")
+
+    versions = starts(starts(lines, F.date_trunc("hour", "date_time")))
+    history = Window.partitionBy("item_id").orderBy(*order)
+    until = F.lead("date_time").over(history)
+    last = F.lead("item_name").over(history).isNull()
+    return versions.select("item_id", F.row_number().over(history).alias("version"), "item_name",
+                           F.col("date_time").alias("valid_from"), until.alias("valid_to"), last.alias("is_current"))

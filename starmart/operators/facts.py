@@ -201,3 +201,18 @@ def sales_fact_range(orders: DataFrame, calendar_history: DataFrame, start, end)
                      bound_rows=calendar_history.count())
     return out.select(F.col("_key").alias("date_id"), *SALES_COLUMNS[1:],
                       d.alias("business_date"))
+
+
+def restated_sales(orders: DataFrame) -> DataFrame:
+    """Shipped lines of all history by their own date, each re-sent line once.
+
+    Of the lines with one ``uniq_id`` the one from the latest batch counts, then that from the highest
+    file, whatever its status: a later refund removes the sale. Lines without a ``uniq_id``
+    all stay, each in a group of its own, so they don't meet in one task.
+    """
+    own = [F.when(F.col("uniq_id").isNull(), F.col(c)) for c in ("file_id", "line_no")]
+    latest = Window.partitionBy("uniq_id", *own).orderBy(F.desc("batch_date"), F.desc("file_id"), "line_no")
+    kept = orders.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1")
+    return kept.where(is_shipped() & F.col("date_time").isNotNull()).select(
+        "uniq_id", F.date_format("date_time", "yyyyMMdd").cast("int").alias("date_id"),
+        "item_id", "customer_id", "city_id", "quantity", "payment_amount")

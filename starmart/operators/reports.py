@@ -285,3 +285,28 @@ def duplicate_uniq_ids(lines: DataFrame) -> DataFrame:
                  F.min("b0").alias("first_batch_date"),
                  F.max("b1").alias("last_batch_date"))
             .where(F.col("lines") >= 2))
+
+
+def activity_to_order_conversion(activity: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per day and action: customers acting, and those of them who buy within 168 hours after.
+
+    An order on one of the six days in between always counts. On the day itself it must follow the
+    day's first such activity, and on the seventh day precede the end of the last one's week. So
+    each customer's days need only their first and last times, which Spark aggregates before
+    the shuffle; neither orders nor activities are paired.
+    """
+    acting = (activity.where("customer_id is not null and date_time is not null")
+              .groupBy("customer_id", F.to_date("date_time").alias("activity_date"), "action_id")
+              .agg(F.min("date_time").alias("first_act"), F.max("date_time").alias("last_act")))
+    bought = (shipped(orders).where("customer_id is not null and date_time is not null")
+              .groupBy("customer_id", F.to_date("date_time").alias("order_date"))
+              .agg(F.min("date_time").alias("first_order"), F.max("date_time").alias("last_order")))
+    days = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("days")
+    near = (bought.select("*", days).groupBy("customer_id", F.expr("date_sub(order_date, days)").alias("activity_date"))
+            .agg(F.max(F.when(F.col("days") == 0, F.col("last_order"))).alias("same_day"),
+                 F.max(F.col("days").between(1, 6)).alias("between"),
+                 F.min(F.when(F.col("days") == 7, F.col("first_order"))).alias("seventh_day")))
+    buys = (F.col("between") | F.coalesce(F.col("same_day") >= F.col("first_act"), F.lit(False))
+            | F.coalesce(F.col("seventh_day") < F.col("last_act") + F.expr("interval 168 hours"), F.lit(False)))
+    return (acting.join(near, ["customer_id", "activity_date"], "left").groupBy("activity_date", "action_id")
+            .agg(F.count(F.lit(1)).alias("customers"), F.count_if(buys).alias("buyers")))
