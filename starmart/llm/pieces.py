@@ -40,15 +40,15 @@ def word_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
     return re.compile(f"{SPACE}*(?:{'|'.join([*runs, f'[^{SPACE}]'])})|{SPACE}+", re.S)
 
 
-class PieceIds(dict):
-    """The ids of pieces as bytes, found out when first asked for."""
+class Remembered(dict):
+    """What a function returns for each key, found out when first asked for."""
 
-    def __init__(self, find: Callable[[str], bytes]) -> None:
+    def __init__(self, find: Callable) -> None:
         self.find = find
 
-    def __missing__(self, piece: str) -> bytes:
-        self[piece] = self.find(piece)
-        return self[piece]
+    def __missing__(self, key):
+        self[key] = found = self.find(key)
+        return found
 
 
 class Pieces:
@@ -78,9 +78,10 @@ class Pieces:
             self.decoded[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.bytes.items():
             self.decoded[i] = bytes([byte])
-        self.apart: dict[tuple[str, str], bool] = {}
+        # Whether merging leaves two neighbouring pieces as they are.
+        self.apart = Remembered(lambda pair: self.merged(pair[0] + pair[1]) == [*pair])
         self.words: dict[str, bytes] = {}
-        self.piece_ids = PieceIds(self.bytes_of)
+        self.piece_ids = Remembered(self.bytes_of)
 
     def merged(self, text: str) -> list[str]:
         """A short text's pieces by merging the best-scored neighbours again and again."""
@@ -99,23 +100,9 @@ class Pieces:
         ids = [self.ids[piece]] if piece in self.ids else [self.bytes.get(byte, self.unknown) for byte in piece.encode("utf-8", "replace")]
         return np.array(ids, np.int32).tobytes()
 
-    def last_piece(self, word: str, end: int, last: list[str]) -> str:
-        """The piece that ends the best segmentation of the word's first `end` letters."""
-        apart, ids = self.apart, self.ids
-        for length in self.lengths.get(word[max(end - 3, 0) : end]) or self.lengths.get(word[max(end - 2, 0) : end], ()):
-            if length > end or (piece := word[end - length : end]) not in ids:
-                continue
-            if length == end:
-                return piece
-            pair = last[end - length], piece
-            if (known := apart.get(pair)) is None:
-                known = apart[pair] = self.merged(pair[0] + piece) == [*pair]
-            if known:
-                return piece
-        return word[end - 1]
-
     def learn(self, words: set[str]) -> None:
-        """Encode words along their trie."""
+        """Encode words along their trie. last[n] is the piece that ends the best segmentation of n letters."""
+        ids, apart, lengths = self.ids, self.apart, self.lengths
         before, last = "", [""]
         for word in sorted(words):
             shared = 0
@@ -125,7 +112,12 @@ class Pieces:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                last.append(self.last_piece(word, end, last))
+                best = word[end - 1]
+                for length in lengths.get(word[end - 3 if end > 3 else 0 : end]) or lengths.get(word[end - 2 if end > 2 else 0 : end], ()):
+                    if length <= end and (piece := word[end - length : end]) in ids and (length == end or apart[last[end - length], piece]):
+                        best = piece
+                        break
+                last.append(best)
             found, end = [], len(word)
             while end:
                 found.append(self.piece_ids[last[end]])
