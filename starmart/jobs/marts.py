@@ -170,6 +170,11 @@ def sales_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     or absent item, customer, city or date key, over the window's end state.
     """
     (orders, activity, research), start, end = _staged_window(spark, root)
+    # Five tables are built from the orders, so they are cleaned and written once.
+    wh = Warehouse(spark, new_work_dir(spark, "orphan-keys"))
+    orders = wh.materialize("orders", orders.select(
+        "batch_date", "date_time", "status", "quantity", "payment_amount", "item_id", "item_name",
+        "city_id", "city_name", "customer_id", "first_name", "last_name"))
     cal, _ = dims.calendar_history(orders, activity, research, start, end)
     cal = cal.withColumn("date_id", date_key(F.col("date_actual")))
     sales = facts.sales_fact_range(orders, cal, start, end)

@@ -172,3 +172,8 @@ def business_dates(spark: SparkSession, start, end) -> DataFrame:
 def activity_to_order_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Per day and action, how many acting customers buy within a week."""
     return reports.activity_to_order_conversion(staged_lines(FeedTables(spark, root), ACTIVITY), _orders(spark, root))
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For each item, the ten other items whose buyers overlap most with its own."""
+    return reports.items_bought_together(_orders(spark, root), top=10)

@@ -116,7 +116,9 @@ def admission_history(visible: DataFrame, key: Column, group: list[str],
     first = first.select(*group, F.col("_first.day").alias("first_loaded"),
                          *[F.col(f"_first.{n}").alias(n) for n in values])
     first = first.withColumn("_key", key)
-    key_first = F.min("first_loaded").over(Window.partitionBy("_key"))
+    # Null keys need only the first-day test, so each null group has a window of its own.
+    own = F.when(F.col("_key").isNull(), F.xxhash64(*group))
+    key_first = F.min("first_loaded").over(Window.partitionBy("_key", own))
     shared_root(visible.sparkSession)
     first = first.withColumn("_key_first", key_first).checkpoint()
     row = first.agg(F.min("first_loaded").alias("d0")).first()

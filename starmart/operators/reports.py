@@ -268,23 +268,51 @@ def name_conflicts(orders: DataFrame) -> DataFrame:
 def duplicate_uniq_ids(lines: DataFrame) -> DataFrame:
     """Order uniq_ids on two or more lines, with their files, payloads and batch span.
 
-    Pre-aggregated per (uniq_id, file, payload) first, so exact repeats of one
-    line collapse on the map side before the distinct counts.
+    A payload is compared by its digest, so long lines don't move. Exact repeats within a file
+    collapse on the map side, and only ids on two or more lines reach the distinct counts.
     """
-    payload = F.struct("date_time", "city_id", "city_name", "customer_id", "first_name",
-                       "last_name", "item_id", "item_name", "quantity", "payment_amount",
-                       "status")
+    text = [F.col(c).cast("string").alias(c) for c in (
+        "date_time", "city_id", "city_name", "customer_id", "first_name", "last_name",
+        "item_id", "item_name", "quantity", "payment_amount", "status")]
+    payload = F.unhex(F.md5(F.to_json(F.struct(*text))))
     pre = (lines.where(F.col("uniq_id").isNotNull())
            .groupBy("uniq_id", "file_id", payload.alias("payload"))
            .agg(F.count(F.lit(1)).alias("n"), F.min("batch_date").alias("b0"),
                 F.max("batch_date").alias("b1")))
-    return (pre.groupBy("uniq_id")
+    repeated = pre.withColumn("_lines", F.sum("n").over(Window.partitionBy("uniq_id"))).where("_lines >= 2")
+    return (repeated.groupBy("uniq_id")
             .agg(F.sum("n").alias("lines"),
                  F.count_distinct("file_id").alias("files"),
                  F.count_distinct("payload").alias("payloads"),
                  F.min("b0").alias("first_batch_date"),
-                 F.max("b1").alias("last_batch_date"))
-            .where(F.col("lines") >= 2))
+                 F.max("b1").alias("last_batch_date")))
+
+
+def items_bought_together(orders: DataFrame, top: int = 10) -> DataFrame:
+    """Per item, the other items whose buyers overlap most with its own.
+
+    The overlap is the share of customers who bought both among those who bought either. Customers with
+    the same items are counted as one basket first. A basket holds each item of the catalogue once at
+    most, so one customer's pairs don't grow with their orders, and pairs are summed before the shuffle.
+    """
+    bought = (shipped(orders).where("customer_id is not null and item_id is not null")
+              .select("customer_id", "item_id").distinct())
+    baskets = (bought.groupBy("customer_id").agg(F.sort_array(F.collect_list("item_id")).alias("items"))
+               .groupBy("items").agg(F.count(F.lit(1)).alias("customers")))
+    buyers = baskets.select(F.explode("items").alias("item_id"), "customers").groupBy("item_id").agg(F.sum("customers").alias("buyers"))
+    first = baskets.where(F.size("items") > 1).select("items", "customers", F.posexplode("items").alias("place", "item_id"))
+    rest = F.slice("items", F.col("place") + 2, F.size("items"))
+    pairs = (first.select("item_id", F.explode(rest).alias("other_item_id"), "customers")
+             .groupBy("item_id", "other_item_id").agg(F.sum("customers").alias("shared_buyers")))
+    both = F.inline(F.array(F.struct("item_id", "other_item_id", "shared_buyers"),
+                            F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id"), "shared_buyers")))
+    others = buyers.select(F.col("item_id").alias("other_item_id"), F.col("buyers").alias("other_buyers"))
+    either = F.col("buyers") + F.col("other_buyers") - F.col("shared_buyers")
+    scored = (pairs.select(both).join(buyers, "item_id").join(others, "other_item_id")
+              .withColumn("overlap", F.col("shared_buyers") / either))
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("overlap"), "other_item_id"))
+    return (scored.withColumn("rank", rank).where(F.col("rank") <= top)
+            .select("item_id", "rank", "other_item_id", "shared_buyers", "overlap"))
 
 
 def activity_to_order_conversion(activity: DataFrame, orders: DataFrame) -> DataFrame:

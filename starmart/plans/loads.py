@@ -5,7 +5,8 @@ delivery of every shard), cleans each file on its own and replaces the date's
 staging partition, so a replay never stages a line twice.  The bootstrap
 loads the snapshot files when staging holds nothing before the date; it is
 tested per date, so a bootstrap that stopped halfway is finished by rerunning
-its date.  Every written feed slot is recorded in the load ledger.
+its date.  A load first records that it has started and then, in the load
+ledger, every feed slot once it is written, so a stop at any point shows.
 """
 
 from __future__ import annotations
@@ -84,27 +85,39 @@ def load_feed(tables: FeedTables, wh: Warehouse, feed: str, kind: str, ds,
     return slot_report(tables, feed, files, staged, kind, run_id, ds)
 
 
+def load_feeds(tables: FeedTables, wh: Warehouse, kind: str, ds, feeds=FEEDS) -> str:
+    """Stage the feeds' files of one kind for ``ds``; returns the id of the run.
+
+    The run announces all feeds before it writes any, and records each feed's slots in the
+    load ledger once it is staged.
+    """
+    run_id = uuid.uuid4().hex
+    wh.record_start(ds, FEEDS, run_id)
+    for feed in feeds:
+        wh.record_loads(load_feed(tables, wh, feed, kind, ds, run_id))
+    return run_id
+
+
 def load_day(tables: FeedTables, wh: Warehouse, ds, feeds=FEEDS) -> str:
     """Run the daily load for ``ds``: bootstrap when staging holds nothing before ``ds``.
 
     ``feeds`` limits the load to some feeds (a load that stops partway is one
-    that wrote only its first feeds).  Each feed's slots are recorded in the
-    load ledger once it is staged.  Returns the branch taken.
+    that wrote only its first feeds).  Returns the branch taken.
     """
     branch = SNAPSHOT if wh.staging_is_empty(before=ds) else INCREMENT
-    run_id = uuid.uuid4().hex
-    for feed in feeds:
-        wh.record_loads(load_feed(tables, wh, feed, branch, ds, run_id))
+    load_feeds(tables, wh, branch, ds, feeds)
     return branch
 
 
-def partly_loaded_dates(wh: Warehouse, feeds=FEEDS) -> list:
-    """Business dates whose load recorded some feeds but not all of them."""
-    daily = wh.ledger().where(F.col("branch").isin(SNAPSHOT, INCREMENT))
-    per_date = (daily.groupBy("business_date")
-                .agg(F.count_distinct("feed").alias("feeds")))
-    rows = per_date.where(F.col("feeds") < len(feeds)).orderBy("business_date").collect()
-    return [r["business_date"] for r in rows]
+def partly_loaded_dates(wh: Warehouse) -> list:
+    """Business dates whose last load started but did not record every feed.
+
+    A load that stopped between writing staging and recording it counts too.
+    """
+    last = wh.starts().groupBy("business_date", "feed").agg(F.max_by("run_id", "started_seq").alias("run_id"))
+    recorded = wh.ledger().select("business_date", "feed", "run_id")
+    open_loads = last.join(recorded, ["business_date", "feed", "run_id"], "left_anti")
+    return [r["business_date"] for r in open_loads.select("business_date").distinct().orderBy("business_date").collect()]
 
 
 def staged_counts(wh: Warehouse) -> DataFrame:

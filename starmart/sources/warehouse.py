@@ -3,6 +3,7 @@
 Layout::
 
     staging/<feed>/batch_date=<d>/shard=<s>/   cleaned lines of one file slot
+    staging/_started/                          one row per feed a load set out to write
     staging/_ledger/                           one row per feed slot a load wrote
     mart/d_calendar, d_item, d_customer, d_city  insert-only, with ``loaded_on``
     mart/f_sales/business_date=<d>/            the daily sales fact by run date
@@ -22,6 +23,7 @@ statistics instead of reading all history.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,13 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("loaded_seq", T.LongType()),
 ])
 
+STARTED_SCHEMA = T.StructType([
+    T.StructField("business_date", T.DateType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("started_seq", T.LongType()),
+])
+
 # Slot versions (a load run's write of a slot) each dimension refresh has read.
 CONSUMED_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -108,6 +117,9 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         return self._read(self.ledger_path(), LEDGER_SCHEMA)
 
+    def starts(self) -> DataFrame:
+        return self._read(f"{self.root}/staging/_started", STARTED_SCHEMA)
+
     def consumed(self) -> DataFrame:
         return self._read(f"{self.root}/mart/_consumed", CONSUMED_SCHEMA)
 
@@ -165,6 +177,13 @@ class Warehouse:
     def record_loads(self, rows: DataFrame) -> None:
         rows.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(self.ledger_path())
 
+    def record_start(self, business_date, feeds, run_id: str) -> None:
+        """Record that a load sets out to stage the feeds, before it writes any."""
+        day = F.lit(_day(business_date)).cast("date").alias("business_date")
+        feed = F.explode(F.array(*map(F.lit, feeds))).alias("feed")
+        rows = self.spark.range(1).select(day, feed, F.lit(run_id).alias("run_id"), F.lit(time.time_ns()).alias("started_seq"))
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/staging/_started")
+
     def append_dimension(self, table: str, rows: DataFrame, ds) -> None:
         cols = MART_SCHEMAS[table].fieldNames()
         (rows.select(*cols, F.lit(_day(ds)).cast("date").alias("loaded_on"))
@@ -186,6 +205,16 @@ class Warehouse:
         path = f"{self.mart_path('f_sales')}/business_date={_day(ds)}"
         rows.select(*MART_SCHEMAS["f_sales"].fieldNames()).write.mode("overwrite").parquet(path)
 
+    def replace_sales_days(self, start, end, rows: DataFrame) -> None:
+        """Replace the fact's slices from ``start`` to ``end`` in one write; a date without rows is emptied."""
+        cols = MART_SCHEMAS["f_sales"].fieldNames() + ["business_date"]
+        (rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("business_date").parquet(self.mart_path("f_sales")))
+        window = F.col("business_date").between(F.lit(_day(start)).cast("date"), F.lit(_day(end)).cast("date"))
+        held = self.mart("f_sales").where(window).select("business_date").distinct()
+        for r in held.join(rows.select("business_date").distinct(), "business_date", "left_anti").collect():
+            self.replace_sales_day(r["business_date"], rows.where(F.lit(False)))
+
     def overwrite_retention(self, rows: DataFrame) -> None:
         cols = MART_SCHEMAS["f_customer_retention"].fieldNames()
         rows.select(*cols).write.mode("overwrite").parquet(self.mart_path("f_customer_retention"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs import loads
@@ -44,6 +45,25 @@ def test_resume_equals_uninterrupted(spark, odd):
         assert n == want.get(k, 0), k
 
 
+def test_stop_before_the_ledger_is_found(spark, sf0001, monkeypatch):
+    """A load that wrote staging but stopped before recording it is known as partly loaded, until it runs again."""
+    tables = FeedTables(spark, sf0001)
+    wh = Warehouse(spark, new_work_dir(spark, "stop-test"))
+    day = dt.date(2026, 3, 1)
+
+    def stop(rows):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, "record_loads", stop)
+        with pytest.raises(InterruptedError):
+            plans.load_day(tables, wh, day)
+    assert wh.staging(FEEDS[0]).count() > 0 and wh.ledger().count() == 0
+    assert plans.partly_loaded_dates(wh) == [day]
+    assert plans.load_day(tables, wh, day) == plans.SNAPSHOT
+    assert plans.partly_loaded_dates(wh) == []
+
+
 def test_increment_replay_changes_nothing(spark, sf001):
     wh_dir = new_work_dir(spark, "replay-test")
     first = loads.load_increment_feeds(spark, sf001, warehouse=wh_dir).collect()
