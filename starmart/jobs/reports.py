@@ -6,10 +6,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import facts, reports, sketches
+from starmart.operators import facts, reports, returning, sketches
 from starmart.operators.cleaning import staged_lines
 from starmart.schemas import ACTIVITY, ORDERS, RESEARCH
 from starmart.session import new_work_dir
@@ -177,3 +179,9 @@ def activity_to_order_conversion(spark: SparkSession, root: str) -> DataFrame:
 def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """For each item, the ten other items whose buyers overlap most with its own."""
     return reports.items_bought_together(_orders(spark, root), top=10)
+
+
+def predict_returning_customers(spark: SparkSession, root: str, cut_off: dt.date = dt.date(2026, 2, 9)) -> DataFrame:
+    """Every customer known before the cut-off with the learned chance to buy again within four weeks."""
+    wh = Warehouse(spark, new_work_dir(spark, "returning-customers"))
+    return returning.returning_customers(wh.materialize("buying_days", returning.buying_days(_orders(spark, root))), cut_off)

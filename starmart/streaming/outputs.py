@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.calendar import date_key
 from starmart.operators import facts
 from starmart.operators.dimensions import calendar_history
 from starmart.schemas import ACTIVITY, ORDERS, RESEARCH, staged_columns
@@ -32,7 +31,7 @@ class SalesFactRefresher:
 
     A line staged under batch b can enter the sales fact of any date d >= b,
     and the calendar for those dates too, so every date from the earliest
-    changed batch to the end of the window is rebuilt from staging.
+    changed batch to the end of the window is rebuilt from staging, in one write.
     """
 
     def __init__(self, wh: Warehouse, start, end):
@@ -48,15 +47,8 @@ class SalesFactRefresher:
         cal, _ = calendar_history(orders, self.wh.staging(ACTIVITY), self.wh.staging(RESEARCH),
                                   self.start, self.end)
         cal = self.wh.materialize("stream_calendar", cal.select(
-            "date_actual", "first_loaded"))
-        d = first
-        while d <= self.end:
-            calendar_now = cal.where(F.col("first_loaded") <= F.lit(d)).withColumn(
-                "date_id", F.year("date_actual") * 10000 + F.month("date_actual") * 100
-                + F.dayofmonth("date_actual"))
-            staged = orders.where(F.col("batch_date") <= F.lit(d))
-            self.wh.replace_sales_day(d, facts.sales_fact_day(staged, calendar_now, d))
-            d += dt.timedelta(days=1)
+            "date_actual", "first_loaded", date_key(F.col("date_actual")).alias("date_id")))
+        self.wh.replace_sales_days(first, self.end, facts.sales_fact_range(orders, cal, first, self.end))
 
 
 def sales_fact(wh: Warehouse) -> DataFrame:
