@@ -14,6 +14,8 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,25 +39,22 @@ def loadable_files(tables: FeedTables) -> DataFrame:
     return tables.files().where(header_is_valid())
 
 
-def _slot_files(tables: FeedTables, feed: str, kind: str, ds=None) -> DataFrame:
-    files = loadable_files(tables).where((F.col("feed") == feed) & (F.col("kind") == kind)
-                                         & F.col("is_latest"))
-    if ds is not None:
-        files = files.where(F.col("batch_date") == F.lit(str(ds)).cast("date"))
-    return files
+def slot_files(tables: FeedTables, kind: str, ds) -> DataFrame:
+    """The files that a load of this kind stages: all snapshots, or the increments of ``ds``."""
+    files = loadable_files(tables).where((F.col("kind") == kind) & F.col("is_latest"))
+    return files.where(F.col("batch_date") == F.lit(str(ds)).cast("date")) if kind == INCREMENT else files
 
 
-def slot_report(tables: FeedTables, feed: str, files: DataFrame, staged: DataFrame,
-            branch: str, run_id: str, ds) -> DataFrame:
-    """Per file slot: lines read from the file and lines now staged for it.
+def slot_report(feed: str, files: DataFrame, file_count: int, read: DataFrame, staged: DataFrame,
+                branch: str, run_id: str, ds) -> DataFrame:
+    """Per file slot: lines read from the file (``read``) and lines now staged for it.
 
     Without ``ds`` each slot counts for its own batch date.
     """
-    read = tables.line_counts(feed, files)
     day = F.col("batch_date") if ds is None else F.lit(str(ds)).cast("date")
     kept = staged.groupBy("batch_date", "shard").agg(F.count(F.lit(1)).alias("lines_staged"))
     slots = files.select(F.lit(feed).alias("feed"), "batch_date", "shard", "file_id", "delivery")
-    out = (join_small(slots, read, "file_id", "left", bound_rows=tables.file_count())
+    out = (join_small(slots, read, "file_id", "left", bound_rows=file_count)
            .join(kept, ["batch_date", "shard"], "left"))
     return out.select(day.alias("business_date"), "feed", "batch_date", F.col("shard").cast("int"), "file_id",
                       F.col("delivery").cast("int"), F.lit(branch).alias("branch"),
@@ -65,36 +64,42 @@ def slot_report(tables: FeedTables, feed: str, files: DataFrame, staged: DataFra
 
 
 def load_feed(tables: FeedTables, wh: Warehouse, feed: str, kind: str, ds,
-              run_id: str | None = None) -> DataFrame:
+              run_id: str | None = None, catalog: DataFrame | None = None) -> DataFrame:
     """Stage one feed's snapshot files, or its increment files, for business date ``ds``.
 
     Each batch date present is replaced in staging as a whole; a missing
     increment file is an error, and a header-only file empties its date.
+    ``catalog`` may give the :func:`slot_files` of all feeds.
     Returns the ledger rows of the load (one per file slot); the caller records them.
     """
     run_id = run_id or uuid.uuid4().hex
-    files = _slot_files(tables, feed, kind, ds if kind == INCREMENT else None)
-    dates = sorted({r["batch_date"] for r in files.select("batch_date").distinct().collect()})
+    files = (slot_files(tables, kind, ds) if catalog is None else catalog).where(F.col("feed") == feed)
+    found = files.agg(F.collect_set("batch_date").alias("dates"), F.count(F.lit(1)).alias("files"),
+                      F.min("file_id").alias("first"), F.max("file_id").alias("last")).first()
+    dates, ids = sorted(found["dates"]), (found["first"], found["last"])
     if kind == INCREMENT and not dates:
         raise FileNotFoundError(f"no loadable {feed} increment file for {ds}")
-    cleaned = clean_lines(tables.file_lines(feed, files=files), feed)
+    lines = tables.file_lines(feed, files=files, files_bound=found["files"], file_range=ids)
+    cleaned = clean_lines(lines, feed)
     for d in dates:
         day = cleaned if len(dates) == 1 else cleaned.where(F.col("batch_date") == F.lit(d))
         wh.replace_staging_day(feed, d, day)
     staged = wh.staging(feed).where(F.col("batch_date").isin(dates))
-    return slot_report(tables, feed, files, staged, kind, run_id, ds)
+    return slot_report(feed, files, found["files"], tables.line_counts(feed, files, ids), staged, kind, run_id, ds)
 
 
 def load_feeds(tables: FeedTables, wh: Warehouse, kind: str, ds, feeds=FEEDS) -> str:
     """Stage the feeds' files of one kind for ``ds``; returns the id of the run.
 
-    The run announces all feeds before it writes any, and records each feed's slots in the
-    load ledger once it is staged.
+    The run announces all feeds before it writes any, and records the slots in the load ledger
+    once they are staged. The feeds have tables of their own, so they are staged at the same time.
     """
     run_id = uuid.uuid4().hex
     wh.record_start(ds, FEEDS, run_id)
-    for feed in feeds:
-        wh.record_loads(load_feed(tables, wh, feed, kind, ds, run_id))
+    catalog = wh.materialize(f"files-{run_id}", slot_files(tables, kind, ds).coalesce(1))
+    with ThreadPoolExecutor(len(feeds)) as pool:
+        rows = list(pool.map(lambda feed: load_feed(tables, wh, feed, kind, ds, run_id, catalog), feeds))
+    wh.record_loads(reduce(DataFrame.unionByName, rows))
     return run_id
 
 

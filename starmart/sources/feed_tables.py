@@ -56,20 +56,21 @@ class FeedTables:
         """The file catalog (one row per file), read anew so that it has files landed meanwhile."""
         return file_catalog(self.feed_files())
 
-    def line_counts(self, feed: str, files: DataFrame) -> DataFrame:
+    def line_counts(self, feed: str, files: DataFrame, file_range: tuple | None = None) -> DataFrame:
         """Lines of each of the given files that has any."""
-        lines = self.lines(feed, files).join(files.select("file_id"), "file_id", "left_semi")
+        lines = self.lines(feed, files, file_range).join(files.select("file_id"), "file_id", "left_semi")
         return lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_read"))
 
-    def lines(self, feed: str, files: DataFrame | None = None) -> DataFrame:
+    def lines(self, feed: str, files: DataFrame | None = None, file_range: tuple | None = None) -> DataFrame:
         """A feed's lines; with ``files``, only those in the range of their ids.
 
         The range reaches the scan, which then skips the row groups of other files.
+        ``file_range`` gives it where it is known.
         """
         lines = self.table(LINE_TABLES[feed])
         if files is None:
             return lines
-        first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+        first, last = file_range or files.agg(F.min("file_id"), F.max("file_id")).first()
         return lines.where(F.col("file_id").between(first, last))
 
     def file_count(self) -> int:
@@ -78,13 +79,14 @@ class FeedTables:
 
     def file_lines(self, feed: str, *, latest_only: bool = True, kind: str | None = None,
                    batch_upto=None, batch_on=None, files: DataFrame | None = None,
-                   files_bound: int | None = None) -> DataFrame:
+                   files_bound: int | None = None, file_range: tuple | None = None) -> DataFrame:
         """Lines of a feed's files with each line's file attributes.
 
         ``latest_only`` keeps the highest delivery per batch_date and shard;
         ``batch_upto``/``batch_on`` restrict batch dates; ``files`` may give an
-        already filtered catalog, and ``files_bound`` a bound on its rows (by
-        default the number of delivered files).
+        already filtered catalog, ``files_bound`` a bound on its rows (by
+        default the number of delivered files) and ``file_range`` its smallest and
+        largest ``file_id``.
         """
         cat = files if files is not None else self.files()
         cat = cat.where(F.col("feed") == feed)
@@ -100,4 +102,4 @@ class FeedTables:
                          "has_uniq_id", "has_status")
         bound = files_bound if files_bound is not None else self.file_count()
         chosen = files is not None or kind is not None or batch_on is not None
-        return join_small(self.lines(feed, cat if chosen else None), cat, "file_id", bound_rows=bound)
+        return join_small(self.lines(feed, cat if chosen else None, file_range), cat, "file_id", bound_rows=bound)
