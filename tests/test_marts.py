@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 
 from starmart.jobs import marts
+from starmart.jobs.sql import statement
 from tests.brute_force import date_id, replay
-from tests.compare import normalized
+from tests.compare import duckdb_rows, normalized
 
 DS = dt.date(2026, 3, 7)
 
@@ -76,7 +77,9 @@ def test_refresh_mart_day(spark, case):
         assert got[t] == (day[t], total), t
     fact_total = sum(per_day[d]["f_sales"] for d in per_day if d <= DS)
     assert got["f_sales"] == (day["f_sales"], fact_total)
-    assert got["f_customer_retention"][0] == got["f_customer_retention"][1]
+    upto = statement("customer_retention_weekly").replace("staged_orders AS (", "all_orders AS (", 1).replace(
+        "staged_activity AS (", f"staged_orders AS (SELECT * FROM all_orders WHERE batch_date <= DATE '{DS}'),\nstaged_activity AS (", 1)
+    assert got["f_customer_retention"] == (len(duckdb_rows(root, upto)[1]),) * 2
 
 
 def test_sales_orphan_keys(spark, case):
