@@ -35,9 +35,28 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+#: What stands between the lines of an encoded key: white space, also escaped, and the quotes or marks of code around it.
+_BETWEEN = r"""(?:\\[nrt]|[\s\\"'+,>#*|])"""
+#: Further lines of a key. The last may be short, and has to end its line.
+_MORE_LINES = rf"""(?:{_BETWEEN}++[A-Za-z0-9+/]{{16,}}+=*+)*+(?:{_BETWEEN}++=?[A-Za-z0-9+/]{{1,15}}+=*+(?=["'\\]|[^\S\n]*+(?:\n|\Z|-----)))?"""
+#: How the encoding of a private key starts: a sequence whose first member is a version number.
+_KEY_START = r"M(?:[A-Za-z0-9+/]{2}CAQ[AE]|I[GH][A-Za-z0-9+/]AgE[AB]|II[A-Za-z0-9+/]{3}IBA)[A-Za-z0-9+/]{32,}+"
+#: Two long lines in a row with capitals, small letters and digits.
+_LONG_LINES = rf"(?=[A-Za-z0-9+/]{{60}})(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])(?=[A-Za-z+/]*+[0-9])[A-Za-z0-9+/]++{_BETWEEN}++[A-Za-z0-9+/]{{60,}}+=*+"
+_KEY_FIELDS = rf"(?:{_BETWEEN}*+(?:Proc-Type|DEK-Info|Version|Comment):[^\n\\]*+)*+"
+_KEY_END = rf"(?:{_BETWEEN}*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----)?"
+
+#: A private key with its header, or the lines of one that lost it. Certificates and public keys match outside the group,
+#: so they don't count and their lines aren't taken for a key's.
+PRIVATE_KEY = (
+    rf"-----BEGIN (?![A-Z ]*PRIVATE KEY)[A-Z0-9 ]+-----{_MORE_LINES}"
+    rf"|(-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----{_KEY_FIELDS}{_MORE_LINES}{_KEY_END}"
+    rf"|(?<![A-Za-z0-9+/=])(?:{_KEY_START}|{_LONG_LINES}){_MORE_LINES}{_KEY_END})"
+)
+
 #: Published formats of other credentials.
 TOKEN_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, 1),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("repository_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),

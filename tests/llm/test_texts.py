@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from itertools import combinations
 
@@ -68,6 +69,26 @@ def test_secrets_equal_regular_expressions(texts):
     assert {r[0] for r in clean} == {"é [secret]", None}
 
 
+def test_private_keys_are_found_whole(texts):
+    # Made-up keys: the lines are random letters.
+    draw = random.Random(5)
+    lines = ["".join(draw.choices("ABCDEFabcdef0123456789+/xyzXYZ", k=64)) for _ in range(5)] + ["aB3="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join(lines)
+    rows = {
+        f"a\n{begin}\n{body}\n{end}\nb": "a\n[secret]\nb",
+        f"a\n{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n{body}\nThen more text.": "a\n[secret]\nThen more text.",
+        f'{{"key": "{begin}\\n{body}\\n{end}\\n"}}'.replace("\n", "\\n"): '{"key": "[secret]\\n"}',
+        f"a\n{body}\nb c": "a\n[secret]\nb c",
+        f"The line {begin} starts a key.": "The line [secret] starts a key.",
+        f"-----BEGIN CERTIFICATE-----\n{body}\n-----END CERTIFICATE-----\nb": None,
+        "word " * 50 + "/" * 70 + "\n" + "/" * 70: None,
+        f"one line {lines[0]} in a text": None,
+    }
+    found = find_secrets(texts(*enumerate(rows))).select("doc_id", redacted(F.col("text"), F.col("secrets")))
+    assert dict(map(tuple, found.collect())) == {i: text if clean is None else clean for i, (text, clean) in enumerate(rows.items())}
+
+
 def test_trigram_queries():
     assert trigram_query("ab[0-9]+") == []
     assert trigram_query("(token|key)x?=") == sorted([frozenset(["tok", "oke", "ken", "en="]), frozenset(["tok", "oke", "ken", "enx", "nx="]), frozenset(["key", "ey="]), frozenset(["key", "eyx", "yx="])], key=sorted)
