@@ -22,6 +22,13 @@ DIMENSIONS = 1024
 LETTER_VECTORS = 251
 #: Texts of a language that its profile is learned from, about.
 SAMPLE_TEXTS = 2000
+#: A text is unlike a language below this share of the median score that the language's texts of about its length reach.
+#: Unrelated letters stay under it, and texts that repeat a single word don't.
+LEAST_SHARE = 0.2
+#: Lengths are told apart by powers of two of letters, from 16 to 1024; shorter texts say too little to be judged.
+SHORTEST, LONGEST = 5, 11
+#: Excerpts of a length that its median needs, and texts they are cut from, about.
+LEAST_EXCERPTS, EXCERPT_TEXTS = 10, 1000
 
 
 @cache
@@ -41,6 +48,12 @@ def letter_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.roll(third, 2, axis=1), np.roll(third, 1, axis=1), third
 
 
+def length_class(text: str) -> int:
+    """The number of binary digits of the text's number of letters, LONGEST at most."""
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    return min(LONGEST, int(np.count_nonzero(letter_numbers()[codes])).bit_length())
+
+
 def text_vector(text: str | None) -> np.ndarray | None:
     """The bundle of a whole text's runs; None without any letter."""
     codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
@@ -91,11 +104,41 @@ def learn_profiles(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> dic
     return {lang: v / np.linalg.norm(v) for lang, v in sorted(profiles.items()) if v.any()}
 
 
-def language_of(text: Column, profiles: dict[str, np.ndarray]) -> Column:
+def least_scores(labelled: DataFrame, profiles: dict[str, np.ndarray]) -> dict[int, float]:
+    """The score below which a text is unlike every language, by length class.
+
+    It follows from the scores of excerpts of labelled texts, which should not be those that the profiles were learned
+    from. Lengths of which there are too few excerpts have the bound of the next shorter ones, if any.
+    """
+    labelled = labelled.where(F.col("lang").isin(list(profiles)) & F.col("text").isNotNull())
+    share = min(1.0, EXCERPT_TEXTS / max(1, labelled.count()))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for lang, text in zip(batch["lang"], batch["text"]):
+                for length in range(SHORTEST, LONGEST + 1):
+                    excerpt = text[: 3 << length - 2]
+                    if (vector := text_vector(excerpt)) is not None and vector.any() and length_class(excerpt) == length:
+                        found.append((length, float(profiles[lang] @ vector / np.linalg.norm(vector))))
+            yield pd.DataFrame(found, columns=["length", "score"]).astype({"length": "int32", "score": "float64"})
+
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    scores = labelled.where(place < share).select("lang", "text").mapInPandas(score, "length int, score double")
+    medians = scores.groupBy("length").agg(F.percentile_approx("score", 0.5).alias("median"), F.count("*").alias("excerpts"))
+    known = {row["length"]: LEAST_SHARE * row["median"] for row in medians.where(F.col("excerpts") >= LEAST_EXCERPTS).collect()}
+    least: dict[int, float] = {}
+    for length in range(SHORTEST, LONGEST + 1):
+        least[length] = known.get(length, least.get(length - 1, 0.0))
+    return least
+
+
+def language_of(text: Column, profiles: dict[str, np.ndarray], least: dict[int, float] | None = None) -> Column:
     """A struct of lang_pred and score (the cosine, at least 0) for each whole text.
 
     A text that is null or has no letters, or any text where no profile was learned, is `und` with
-    score 0. Ties go to the language that sorts first.
+    score 0. With `least`, so is a text whose score is under that of its length class, but it keeps its score.
+    Ties go to the language that sorts first.
     """
     languages = list(profiles)
     matrix = np.stack(list(profiles.values())).astype(np.float32) if profiles else np.zeros((0, DIMENSIONS), np.float32)
@@ -109,7 +152,8 @@ def language_of(text: Column, profiles: dict[str, np.ndarray]) -> Column:
                 continue
             cosines = matrix @ vector / np.linalg.norm(vector)
             best = int(cosines.argmax())
-            found.append((languages[best], float(min(1.0, max(0.0, cosines[best])))))
+            unlike = bool(least) and cosines[best] < least.get(length_class(text), 0.0)
+            found.append((UNDETERMINED if unlike else languages[best], float(min(1.0, max(0.0, cosines[best])))))
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return F.pandas_udf(predict, "lang_pred string, score double")(text)
