@@ -172,13 +172,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     """Group documents whose sets of `words`-word shingles are at least `percent` percent similar.
 
     Returns per document: doc_id, n_shingles, component_id (the smallest doc_id that links reach, itself included) and
-    kept (whether it is that document). Texts that are null or have no words are linked with nothing. doc_id must be
-    unique and not null.
+    kept (whether it is that document). Texts that are null or have no words are linked with nothing. So are rows
+    without a doc_id: they are kept, have no component_id and stand for no other document. Other doc_ids must be unique.
     """
     sketched = stored(sketches(documents, words), "shingle-sketches")
     # Documents with equal sets are one from here on; the smallest doc_id stands for them.
     distinct = stored(
-        sketched.where("content is not null").groupBy("content").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("one")).select("content", "one.*"),
+        sketched.where("content is not null and doc_id is not null").groupBy("content").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("one")).select("content", "one.*"),
         "distinct-sketches",
     )
     members = families(distinct).join(distinct.select("doc_id", "n_shingles"), "doc_id")
@@ -186,6 +186,6 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     named = distinct.join(components, distinct["doc_id"] == components["id"], "left").select(
         F.col("content").alias("_content"), F.coalesce("component_id", "doc_id").alias("_component")
     )
-    labelled = sketched.join(named, sketched["content"] == named["_content"], "left")
+    labelled = sketched.join(named, (sketched["content"] == named["_content"]) & sketched["doc_id"].isNotNull(), "left")
     component = F.coalesce("_component", "doc_id")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

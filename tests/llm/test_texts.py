@@ -51,6 +51,13 @@ def test_near_duplicates_equal_all_pairs(texts):
     assert near_duplicates(texts()).count() == 0
 
 
+def test_near_duplicates_without_an_id_stand_for_no_other(texts):
+    found = near_duplicates(texts((5, TEN), (None, TEN), (7, TEN), (None, "x y"), (3, TEN + " eleven"), (None, None)), words=4).collect()
+    assert sorted((str(r["doc_id"]), str(r["component_id"]), r["kept"]) for r in found) == [
+        ("3", "3", True), ("5", "3", False), ("7", "3", False), ("None", "None", True), ("None", "None", True), ("None", "None", True)
+    ]
+
+
 def test_secrets_equal_regular_expressions(texts):
     # Made-up credentials.
     rows = [(1, "é token=abcdefgh"), (2, "token=token: abcdefgh API_KEY = \"hunter2hunter\" " + "ab12" * 7), (3, "AKIA12 AKIA" + "A1" * 9 + " deadbeef"),
