@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import stored
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
-_ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 #: Elements without an end tag, whose content isn't markup, and that stand within a line of text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,6 +32,12 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
     "footer masthead menu nav navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsored subscribe".split()
 )
+#: Words that say nothing of their own beside one of these, as in `comments-area`.
+PLAIN_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container entry form global group inner item items left links list main outer "
+    "page post posts primary right secondary section site stories story top widget widgets wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: A subtree is part of the template if it stands beside this share of a host's articles, and so many at least.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 8
@@ -41,12 +47,20 @@ EVERY_PAGE = 0
 HOST_PARTS = 64
 
 
+def names_aside(token: str) -> bool:
+    """Whether a whole class, id or role says that an element isn't article text: `site-footer` does, `no-sidebar` doesn't."""
+    words = {word for word in re.split(r"[^a-z]+", token.lower()) if len(word) > 1}
+    return not ASIDE_WORDS.isdisjoint(words) and words <= ASIDE_WORDS | PLAIN_WORDS
+
+
 class Page:
     """The elements of a page in order, and its runs of text. Unclosed elements end with their parents."""
 
     def __init__(self, source: str) -> None:
         self.source = source
         self.names, self.parents, self.starts, self.ends, self.aside = ["html"], [0], [0], [len(source)], [False]
+        #: Elements whose class, id or role names them aside.
+        self.named_aside: list[int] = []
         #: (element, text), or (element, None) where a block begins or ends.
         self.runs: list[tuple[int, str | None]] = []
         open_elements, at = [0], 0
@@ -71,8 +85,13 @@ class Page:
             self.parents.append(open_elements[-1])
             self.starts.append(match.start())
             self.ends.append(at)
-            words = re.split(r"[^a-z]+", " ".join(_ATTRIBUTE.findall(match[3])).lower()) if "=" in match[3] else ()
-            self.aside.append(name in ASIDE_ELEMENTS or not ASIDE_WORDS.isdisjoint(words) and name not in ("html", "body"))
+            self.aside.append(name in ASIDE_ELEMENTS)
+            if "=" in match[3] and name not in ("html", "body") and not self.aside[number]:
+                # Headings and sections of an article have ids to link to, made from their titles.
+                titled = name in HEADINGS or name == "section" and any(self.names[n] == "article" for n in open_elements)
+                values = [value.strip("\"'") for key, value in _ATTRIBUTE.findall(match[3]) if not (titled and key.lower() == "id")]
+                if any(names_aside(token) for value in values for token in value.split()):
+                    self.named_aside.append(number)
             if name in RAW:
                 end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(source, at)
                 at = self.ends[number] = end.end() if end else len(source)
@@ -82,6 +101,40 @@ class Page:
             self.runs.append((open_elements[-1], source[at:]))
         for number in open_elements:
             self.ends[number] = len(source)
+        if self.named_aside:
+            self._drop_named()
+
+    def _drop_named(self) -> None:
+        """Mark the elements that are named aside, but none that holds the article.
+
+        That is one with most of the page's text and its first <main>, or else <h1>, <article> or paragraph.
+        """
+        dropped = self.within(self.aside)
+        sizes = self.text_sizes(dropped)
+        firsts = (next((n for n, name in enumerate(self.names) if name == mark and not dropped[n]), None) for mark in ("main", "h1", "article", "p"))
+        at, holders = next((n for n in firsts if n is not None), 0), set()
+        while at:
+            holders.add(at)
+            at = self.parents[at]
+        for number in self.named_aside:
+            self.aside[number] = number not in holders or 2 * sizes[number] <= sizes[0]
+
+    def within(self, marked: list[bool]) -> list[bool]:
+        """Whether each element is marked or stands in one that is."""
+        marked = list(marked)
+        for number in range(1, len(marked)):
+            marked[number] = marked[number] or marked[self.parents[number]]
+        return marked
+
+    def text_sizes(self, dropped: list[bool]) -> list[int]:
+        """How much text each element holds, without the dropped ones and white space at the ends of runs."""
+        sizes = [0] * len(dropped)
+        for element, text in self.runs:
+            if text is not None and not dropped[element]:
+                sizes[element] += len(text.strip())
+        for number in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[number]] += sizes[number]
+        return sizes
 
     def _close(self, open_elements: list[int], name: str, start: int, end: int) -> None:
         """End the last open element of that name, and those in it where its end tag starts."""

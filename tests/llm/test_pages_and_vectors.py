@@ -15,6 +15,14 @@ def test_page_text():
     assert Page("just text").text(frozenset()) == "just text"
 
 
+def test_names_drop_only_what_they_name():
+    page = """<body><div class="site no-sidebar"><div class="content sidebar"><article class="post category-social"><h1 id="search">Title</h1>
+      <section id="related-work"><h2 id="search-algorithms">Search</h2><p>A long paragraph of the article.</section><section id="comments"><p>On comments</section></article></div>
+      <div class="comments-area">no</div><div id="site-footer">no</div><div class="ad-300x250">no</div></div>"""
+    text = Page(page).text(frozenset())
+    assert text == "Title\nSearch\nA long paragraph of the article.\nOn comments"
+
+
 def test_site_template_is_removed(spark):
     page = "<body><div>Welcome to our site</div><p>Story {}</p></body>"
     rows = [(i, "http://Site.example/" + str(i), page.format(i)) for i in range(12)] + [(20, "http://other.example", page.format(20)), (21, None, None), (22, "http://site.example", "")]
