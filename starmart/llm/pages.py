@@ -168,15 +168,13 @@ class Page:
         dropped = list(self.aside)
         if template:
             dropped = [a or h in template for a, h in zip(dropped, self.hashes())]
-        for number in range(1, len(dropped)):
-            dropped[number] = dropped[number] or dropped[self.parents[number]]
-        inside = [True] * len(dropped)
-        for root in ("article", "main"):
+        dropped = self.within(dropped)
+        sizes, inside = self.text_sizes(dropped), [True] * len(dropped)
+        # Articles that hold little of the text are teasers beside it; <main> holds whatever text the page is about.
+        for root, share in (("article", 0.5), ("main", 0)):
             found = [name == root and not dropped[number] for number, name in enumerate(self.names)]
-            if any(found):
-                for number in range(1, len(found)):
-                    found[number] = found[number] or found[self.parents[number]]
-                inside = found
+            if any(held and sizes[number] > share * sizes[0] for number, held in enumerate(found)):
+                inside = self.within(found)
                 break
         blocks: list[list[str]] = [[]]
         for element, text in self.runs:

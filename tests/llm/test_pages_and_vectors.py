@@ -23,6 +23,14 @@ def test_names_drop_only_what_they_name():
     assert text == "Title\nSearch\nA long paragraph of the article.\nOn comments"
 
 
+def test_teasers_do_not_replace_the_main_text():
+    teasers = "<article>Teaser one</article><article>Teaser two</article>"
+    body = "<p>The long text that this page is about."
+    assert Page(f"<main>{body}</main>{teasers}").text(frozenset()) == "The long text that this page is about."
+    assert Page(f"<div>{body}</div>{teasers}").text(frozenset()) == "The long text that this page is about.\nTeaser one\nTeaser two"
+    assert Page(f"<article>{body}</article><div>Menu</div>").text(frozenset()) == "The long text that this page is about."
+
+
 def test_site_template_is_removed(spark):
     page = "<body><div>Welcome to our site</div><p>Story {}</p></body>"
     rows = [(i, "http://Site.example/" + str(i), page.format(i)) for i in range(12)] + [(20, "http://other.example", page.format(20)), (21, None, None), (22, "http://site.example", "")]
