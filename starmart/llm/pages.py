@@ -41,6 +41,9 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: A subtree is part of the template if it stands beside this share of a host's articles, and so many at least.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 8
+#: Subtrees of so many characters are already part of it at this share and number: each language or section of a site may
+#: have its own menu. The number is high, as an article may be published again with small changes.
+LONG_SUBTREE, LONG_SHARE, LONG_PAGES = 100, 0.01, 100
 #: Stands for a subtree that every page has, to count the host's articles.
 EVERY_PAGE = 0
 #: Tasks that the pages of one host are dealt to, at most.
@@ -205,14 +208,17 @@ def site_templates(pages: DataFrame) -> DataFrame:
                 page = Page(source)
                 hashes = page.hashes()
                 article = next((hashes[page.names.index(root)] for root in ("article", "main", "body") if root in page.names), hashes[0])
-                found += [(host, subtree, article) for subtree in {EVERY_PAGE, *hashes}]
-            yield pd.DataFrame(found, columns=["host", "subtree", "article"])
+                long = {subtree: end - start >= LONG_SUBTREE for subtree, start, end in zip(hashes, page.starts, page.ends)}
+                found += [(host, subtree, article, is_long) for subtree, is_long in (long | {EVERY_PAGE: False}).items()]
+            yield pd.DataFrame(found, columns=["host", "subtree", "article", "long"])
 
     parsed = pages.where("html is not null").select(host_of().alias("host"), "html").where("host != ''")
-    standing = parsed.mapInPandas(subtrees, "host string, subtree bigint, article bigint").distinct()
-    counts = stored(standing.groupBy("host", "subtree").count(), "subtree-counts")
+    standing = parsed.mapInPandas(subtrees, "host string, subtree bigint, article bigint, long boolean").distinct()
+    counts = stored(standing.groupBy("host", "subtree", "long").count(), "subtree-counts")
     total = counts.where(F.col("subtree") == EVERY_PAGE).select("host", F.col("count").alias("pages"))
-    common = counts.where((F.col("subtree") != EVERY_PAGE) & (F.col("count") >= TEMPLATE_PAGES)).join(total, "host").where(F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
+    recurring = counts.where((F.col("subtree") != EVERY_PAGE) & (F.col("count") >= TEMPLATE_PAGES)).join(total, "host")
+    by_length = F.col("long") & (F.col("count") >= LONG_PAGES) & (F.col("count") >= LONG_SHARE * F.col("pages"))
+    common = recurring.where((F.col("count") >= TEMPLATE_SHARE * F.col("pages")) | by_length)
     return common.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 

@@ -39,6 +39,13 @@ def test_site_template_is_removed(spark):
     assert found[20][0] == "Welcome to our site\nStory 20" and found[21] == found[22] == ("", 0)
 
 
+def test_each_language_of_a_site_has_its_template(spark):
+    menus = [f"<div>{' '.join(f'<a href=/{lang}/{i}>{lang} {i}</a>' for i in range(8))}</div>" for lang in ("en", "de", "fr")]
+    rows = [(i, f"http://site.example/{i}", f"<body>{menus[i % 3]}<p>Story {i}</p><p>Yes {i % 3}</p></body>") for i in range(330)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Story {i}\nYes {i % 3}" for i in range(330)}
+
+
 ODD = [(900, None, 1), (901, [0.0] * 8, 1), (902, [float("nan")] + [1.0] * 7, 1), (903, [None] + [1.0] * 7, 1), (904, [], 1), (905, [1.0, 2.0], 1)]
 
 
