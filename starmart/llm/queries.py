@@ -13,6 +13,7 @@ from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.pages import extract_pages
 from starmart.llm.pieces import encode_documents
+from starmart.llm.quality import score_quality
 from starmart.llm.secrets import secret_report
 from starmart.llm.tables import read_table
 from starmart.llm.top_matches import top_matches
@@ -73,3 +74,8 @@ def best_vector_matches(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
     return encode_documents(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned from pairs of labelled ones."""
+    return score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
