@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_key
@@ -21,8 +21,9 @@ from starmart.jobs.reports import load_window
 from starmart.operators import dimensions as dims
 from starmart.operators import facts
 from starmart.operators.cleaning import clean_lines, staged_lines
+from starmart.operators.files import header_is_valid
 from starmart.operators.joins import join_small
-from starmart.plans import marts
+from starmart.plans import marts, retention
 from starmart.plans.loads import load_day, loadable_files, stage_history
 from starmart.schemas import DIMENSIONS, FEEDS, MART_SCHEMAS, ORDERS
 from starmart.session import new_work_dir
@@ -32,6 +33,10 @@ from starmart.sources.warehouse import Warehouse
 # Business date of the bootstrap, for jobs that show the first day's additions.
 BOOTSTRAP_DATE = "2026-03-01"
 
+# What tells of a changed row of the retention fact, and the row itself.
+CHANGE_COLUMNS = ["period_id", "item_id", "change", "new_customers_count", "returning_customers_count",
+                  "refunded_customer_count", "new_customers_revenue", "returning_customers_revenue"]
+
 
 def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
@@ -212,3 +217,40 @@ def restate_sales_fact(spark: SparkSession, root: str, warehouse: str | None = N
     day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("business_date")
     wh.write_sales(lines.select("*", day).hint("rebalance", "business_date"))
     return lines
+
+
+def landed_winners(catalog: DataFrame) -> DataFrame:
+    """Files that replace their slot's lines on the date they land (``landed_on``): no higher delivery was there by then."""
+    landed_on = F.to_date("landed_at")
+    so_far = Window.partitionBy("feed", "batch_date", "shard").orderBy(F.unix_date(landed_on)).rangeBetween(Window.unboundedPreceding, 0)
+    ranked = catalog.select("*", landed_on.alias("landed_on"), F.max("delivery").over(so_far).alias("_highest"))
+    return ranked.where(F.col("delivery") == F.col("_highest")).drop("_highest").withColumn("is_latest", F.lit(True))
+
+
+def retention_fact_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Keep the retention fact current as order files land, and list the rows that each day's run changes.
+
+    Every date on which order files land has a run, which merges the slots of these files into the fact. A late or
+    re-delivered file can change rows of any week. Returns run_date, the row's week and item, what happened to it, and the
+    row after the run.
+    """
+    tables = FeedTables(spark, root)
+    wh = Warehouse(spark, warehouse or new_work_dir(spark, "retention-changes"))
+    order_files = tables.files().where(F.col("feed") == ORDERS)
+    winners = wh.materialize("landed_orders", landed_winners(order_files.where(header_is_valid())).coalesce(1))
+    days = [r["day"] for r in order_files.select(F.to_date("landed_at").alias("day")).distinct().orderBy("day").collect()]
+    if not days:
+        fact = wh.mart(retention.TABLE)
+        return retention.changed_rows(fact, fact).select(F.lit(None).cast("date").alias("run_date"), *CHANGE_COLUMNS)
+    listed = f"{wh.root}/work/retention_changes"
+    for day in days:
+        files = winners.where(F.col("landed_on") == F.lit(day))
+        before = wh.mart(retention.TABLE)
+        lines = clean_lines(tables.file_lines(ORDERS, files=files, files_bound=files.count()), ORDERS)
+        if wh.versions(retention.TABLE):
+            retention.merge_slots(wh, files, lines, day)
+        else:
+            retention.rebuild(wh, lines, day)
+        changes = retention.changed_rows(before, wh.mart(retention.TABLE))
+        changes.coalesce(1).write.mode("overwrite").parquet(f"{listed}/run_date={day}")
+    return spark.read.option("basePath", listed).parquet(listed).select("run_date", *CHANGE_COLUMNS)

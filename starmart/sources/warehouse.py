@@ -7,12 +7,18 @@ Layout::
     staging/_ledger/                           one row per feed slot a load wrote
     mart/d_calendar, d_item, d_customer, d_city  insert-only, with ``loaded_on``
     mart/f_sales/business_date=<d>/            the daily sales fact by run date
-    mart/f_customer_retention/                 rebuilt in full on every run
+    versions/<table>-<id>/                     tables that were replaced as a whole
+    versions/_current/                         one row per replacement: the folder that counts from then on
 
 Writes replace whole partitions by path (a static overwrite), so replaying a
 day or a re-delivered slot replaces what an earlier run wrote, and an empty
 batch empties its partition.  A table not yet written reads as empty.
 
+A whole table is replaced in one step: its rows go to a new folder, and only once they are
+complete does a single small file name that folder as the table's.  Readers see the old
+rows until then, also after a write that stopped halfway.  A :class:`Warehouse` looks up the current
+folders once and keeps to them, so that it reads one state throughout; open a new one for each run.
+
 Staging writes are rebalanced by (batch date, shard) slot, so a slot is
 usually one file while adaptive execution still splits a slot that holds a
 large share of the rows, and files are sorted by event time inside, so a filter
@@ -24,9 +30,11 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
+from collections import defaultdict
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +70,14 @@ CONSUMED_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
 ])
 
+CURRENT_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("continues", T.BooleanType()),
+    T.StructField("upto", T.DateType()),
+    T.StructField("switched_seq", T.LongType()),
+])
+
 
 def _event_order(feed: str) -> str:
     """The column staging files are sorted by, so row-group statistics prune date filters."""
@@ -79,12 +95,44 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+        self._switches: dict[str, list[Row]] | None = None
+
     # -- paths -------------------------------------------------------------
+    def versions(self, table: str) -> list[Row]:
+        """The folders that make up the table's current state, oldest first; none if it was never replaced."""
+        if self._switches is None:
+            self._switches = defaultdict(list)
+            for row in sorted(self._read(f"{self.root}/versions/_current", CURRENT_SCHEMA).collect(), key=lambda r: r["switched_seq"]):
+                self._add_version(row)
+        return self._switches[table]
+
+    def _add_version(self, row: Row) -> None:
+        known = self._switches[row["table_name"]] if row["continues"] else []
+        self._switches[row["table_name"]] = [*known, row]
+
+    def new_folder(self, table: str) -> str:
+        return f"{self.root}/versions/{table}-{uuid.uuid4().hex[:12]}"
+
+    def switch(self, table: str, folder: str, continues: bool = False, upto=None) -> None:
+        """Let a completely written folder count as the table from now on.
+
+        One file is written, which appears as a whole or not at all. ``continues`` says that earlier folders still
+        hold part of the table's state, and ``upto`` up to which batch date it covers staging.
+        """
+        self.versions(table)
+        row = Row(table_name=table, folder=folder.removeprefix(f"{self.root}/"), continues=continues, upto=upto, switched_seq=time.time_ns())
+        self.spark.createDataFrame([row], CURRENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/versions/_current")
+        self._add_version(row)
+
+    def _current(self, table: str, first: str) -> str:
+        versions = self.versions(table)
+        return f"{self.root}/{versions[-1]['folder'] if versions else first}"
+
     def staging_path(self, feed: str) -> str:
-        return f"{self.root}/staging/{feed}"
+        return self._current(feed, f"staging/{feed}")
 
     def mart_path(self, table: str) -> str:
-        return f"{self.root}/mart/{table}"
+        return self._current(table, f"mart/{table}")
 
     def ledger_path(self) -> str:
         return f"{self.root}/staging/_ledger"
@@ -144,9 +192,11 @@ class Warehouse:
     def write_staging(self, feed: str, lines: DataFrame) -> None:
         """Replace a whole staging table with ``lines`` (partitioned by batch date and shard)."""
         cols = staging_schema(feed).fieldNames()
+        folder = self.new_folder(feed)
         (lines.select(*cols).hint("rebalance", "batch_date", "shard")
-         .sortWithinPartitions("batch_date", "shard", _event_order(feed)).write.mode("overwrite")
-         .partitionBy("batch_date", "shard").parquet(self.staging_path(feed)))
+         .sortWithinPartitions("batch_date", "shard", _event_order(feed))
+         .write.partitionBy("batch_date", "shard").parquet(folder))
+        self.switch(feed, folder)
 
     def replace_staging_day(self, feed: str, ds, lines: DataFrame) -> None:
         """Replace one batch date of a staging table; an empty ``lines`` empties it."""
@@ -192,13 +242,17 @@ class Warehouse:
     def write_dimension(self, table: str, rows: DataFrame) -> None:
         """Replace a dimension with ``rows``, which carry their ``loaded_on`` date."""
         cols = MART_SCHEMAS[table].fieldNames() + ["loaded_on"]
-        rows.select(*cols).write.mode("overwrite").parquet(self.mart_path(table))
+        self._replace(table, rows.select(*cols))
 
     def write_sales(self, rows: DataFrame) -> None:
         """Replace the whole sales fact; rows carry their ``business_date``."""
         cols = MART_SCHEMAS["f_sales"].fieldNames() + ["business_date"]
-        (rows.select(*cols).write.mode("overwrite").partitionBy("business_date")
-         .parquet(self.mart_path("f_sales")))
+        self._replace("f_sales", rows.select(*cols), "business_date")
+
+    def _replace(self, table: str, rows: DataFrame, *partitions: str) -> None:
+        folder = self.new_folder(table)
+        rows.write.partitionBy(*partitions).parquet(folder)
+        self.switch(table, folder)
 
     def replace_sales_day(self, ds, rows: DataFrame) -> None:
         """Replace the sales fact rows a run for ``ds`` wrote."""
@@ -216,8 +270,7 @@ class Warehouse:
             self.replace_sales_day(r["business_date"], rows.where(F.lit(False)))
 
     def overwrite_retention(self, rows: DataFrame) -> None:
-        cols = MART_SCHEMAS["f_customer_retention"].fieldNames()
-        rows.select(*cols).write.mode("overwrite").parquet(self.mart_path("f_customer_retention"))
+        self._replace("f_customer_retention", rows.select(*MART_SCHEMAS["f_customer_retention"].fieldNames()))
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Register staging and mart tables as temporary views for ``spark.sql``.
