@@ -121,7 +121,8 @@ class Warehouse:
         """
         self.versions(table)
         row = Row(table_name=table, folder=folder.removeprefix(f"{self.root}/"), continues=continues, upto=upto, switched_seq=time.time_ns())
-        self.spark.createDataFrame([row], CURRENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/versions/_current")
+        values = [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in CURRENT_SCHEMA.fields]
+        self.spark.range(1).select(*values).coalesce(1).write.mode("append").parquet(f"{self.root}/versions/_current")
         self._add_version(row)
 
     def _current(self, table: str, first: str) -> str:
