@@ -9,8 +9,9 @@ smallest, which keeps the gaps varied so that later pieces find a place that fit
 from __future__ import annotations
 
 import base64
+import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -30,15 +31,22 @@ GROUP_PIECES = 8192
 _encoders: dict = {}
 
 
-def byte_encoder(rank_file: str):
-    """The byte-level BPE of a rank file; one per worker process."""
+def added_tokens(tokenizer_json: str) -> dict[str, int]:
+    """The tokens that a tokenizer's JSON file adds to its vocabulary, such as an end-of-text mark, with their ids."""
+    with open(tokenizer_json, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def byte_encoder(rank_file: str, added: Mapping[str, int]):
+    """The byte-level BPE of a rank file with added tokens; one per worker process."""
     import tiktoken
 
-    if rank_file not in _encoders:
+    if (key := (rank_file, *sorted(added.items()))) not in _encoders:
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encoders[rank_file] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _encoders[rank_file]
+        ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+        _encoders[key] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=dict(added))
+    return _encoders[key]
 
 
 def piece_bounds(tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -47,20 +55,20 @@ def piece_bounds(tokens: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(start, capacity) for start in range(first, tokens, capacity)]
 
 
-def token_pieces(documents: DataFrame, rank_file: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(documents: DataFrame, rank_file: str, added: Mapping[str, int], end_id: int, capacity: int) -> DataFrame:
     """One row per piece of each document: its place in the document, length and CRC-32 of its ids.
 
-    A null text counts as empty and gives one piece that holds the end mark alone. Strings that
-    look like special tokens are ordinary text.
+    A null text counts as empty and gives one piece that holds the end mark alone. An added
+    token in the text becomes its own id.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_encoder(rank_file).encode_ordinary
+        encoder = byte_encoder(rank_file, added)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 # Lone surrogates can't come out of Spark's UTF-8, so every text encodes.
-                ids = encode(text or "")
+                ids = encoder.encode(text or "", allowed_special="all")
                 ids.append(end_id)
                 data = memoryview(np.array(ids, dtype="<u4").tobytes())
                 rows += [
@@ -87,9 +95,9 @@ def place_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndar
         fits = count[length:]
         gaps = fits.nonzero()[0]
         if gaps.size:
-            # Moving a bin from gap g to g - length changes the sum by 2 (N(g - length) - N(g) + 1);
-            # a bin that gets full leaves the sum, so nothing is added for it.
-            change = np.where(gaps == 0, -1, count[gaps]) - fits[gaps]
+            # Moving a bin from gap g to g - length changes the sum by 2 (N(g - length) - N(g) + 1). A bin that gets full
+            # leaves the sum, which then changes by 1 less than this with N(0) = 0; so it goes first among equals.
+            change = np.where(gaps == 0, 0, count[gaps]) - fits[gaps]
             gap = int(gaps[change.argmin()]) + length
             bins[i] = open_bins[gap].pop()
             count[gap] -= 1
@@ -116,12 +124,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
     return dealt.groupBy("packing_group").applyInPandas(fill, PLACED_COLUMNS)
 
 
-def pack_documents(documents: DataFrame, rank_file: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
+def pack_documents(documents: DataFrame, rank_file: str, added: Mapping[str, int] | None = None, end_id: int = 2, capacity: int = 1024) -> DataFrame:
     """Pack whole documents into sequences of at most `capacity` tokens.
 
     Returns one row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset. Repeated
     rows are packed once each; an empty table gives no rows; other columns are ignored. The pieces'
     lengths are stored first, so a lost executor costs no second tokenisation.
     """
-    pieces = stored(token_pieces(documents, rank_file, end_id, capacity), "token-pieces")
+    pieces = stored(token_pieces(documents, rank_file, added or {}, end_id, capacity), "token-pieces")
     return pack_pieces(pieces, capacity, max(1, -(-pieces.count() // GROUP_PIECES)))

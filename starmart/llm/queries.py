@@ -10,7 +10,7 @@ from starmart.llm.language import identify_languages
 from starmart.llm.licences import scan_licences
 from starmart.llm.lines import without_repeated_lines
 from starmart.llm.near_duplicates import near_duplicates
-from starmart.llm.packing import pack_documents
+from starmart.llm.packing import added_tokens, pack_documents
 from starmart.llm.pages import extract_pages
 from starmart.llm.pieces import encode_documents
 from starmart.llm.quality import score_quality
@@ -27,7 +27,7 @@ def tokenizer_file(name: str) -> str:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 1024 tokens."""
-    return pack_documents(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return pack_documents(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), added_tokens(tokenizer_file("byte_bpe_50k.json")))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
