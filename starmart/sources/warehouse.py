@@ -260,13 +260,12 @@ class Warehouse:
         path = f"{self.mart_path('f_sales')}/business_date={_day(ds)}"
         rows.select(*MART_SCHEMAS["f_sales"].fieldNames()).write.mode("overwrite").parquet(path)
 
-    def replace_sales_days(self, start, end, rows: DataFrame) -> None:
-        """Replace the fact's slices from ``start`` to ``end`` in one write; a date without rows is emptied."""
+    def replace_sales_days(self, days: list, rows: DataFrame) -> None:
+        """Replace the fact's slices of the given dates in one write; a date without rows is emptied."""
         cols = MART_SCHEMAS["f_sales"].fieldNames() + ["business_date"]
         (rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("business_date").parquet(self.mart_path("f_sales")))
-        window = F.col("business_date").between(F.lit(_day(start)).cast("date"), F.lit(_day(end)).cast("date"))
-        held = self.mart("f_sales").where(window).select("business_date").distinct()
+        held = self.mart("f_sales").where(F.col("business_date").isin(days)).select("business_date").distinct()
         for r in held.join(rows.select("business_date").distinct(), "business_date", "left_anti").collect():
             self.replace_sales_day(r["business_date"], rows.where(F.lit(False)))
 

@@ -11,7 +11,7 @@ from starmart.session import new_work_dir
 from starmart.sources.feed_tables import FeedTables
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import outputs
-from starmart.streaming.ingest import MANIFEST_SCHEMA, run_ingest
+from starmart.streaming.ingest import MANIFEST_SCHEMA, LandedFileStager, run_ingest
 from tests.compare import normalized, spark_rows
 
 
@@ -48,12 +48,28 @@ def test_stream_ends_where_batch_jobs_end(spark, sf0001):
     assert normalized(spark_rows(outputs.sales_fact(wh))) == normalized(spark_rows(marts.sales_fact_all_days(spark, sf0001)))
 
 
+def test_a_late_file_rewrites_only_its_dates(spark, sf0001):
+    tables, end = FeedTables(spark, sf0001), dt.date(2026, 3, 8)
+    wh = Warehouse(spark, new_work_dir(spark, "touched-test"))
+    refresh, rewritten = outputs.SalesFactRefresher(wh, dt.date(2026, 3, 1), end), []
+    replace = wh.replace_sales_days
+    wh.replace_sales_days = lambda days, rows: rewritten.append(days) or replace(days, rows)
+    stage = LandedFileStager(tables, wh, FEEDS, refresh)
+    files = tables.feed_files().select(*[F.col(f.name).cast(f.dataType) for f in MANIFEST_SCHEMA.fields])
+    late = (F.col("feed") == ORDERS) & (F.col("batch_date") == "2026-03-04")
+    stage(files.where(~late), 0)
+    stage(files.where(late), 1)
+    of_late = {r["day"] for r in wh.staging(ORDERS).where("batch_date = '2026-03-04'").select(F.to_date("date_time").alias("day")).distinct().collect()}
+    assert set(rewritten[1]) == {day for day in of_late if day and dt.date(2026, 3, 4) <= day <= end} and len(rewritten[1]) < len(rewritten[0])
+    assert normalized(spark_rows(outputs.sales_fact(wh))) == normalized(spark_rows(marts.sales_fact_all_days(spark, sf0001)))
+
+
 def test_a_date_without_sales_left_is_emptied(spark):
     wh = Warehouse(spark, new_work_dir(spark, "empty-day-test"))
     first, second = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
     row = "int(20260301) date_id, 1L item_id, 2L customer_id, 3L city_id, 4L quantity, cast(5 as decimal(14,2)) payment_amount"
     both = spark.sql(f"select {row}, explode(array(date'2026-03-01', date'2026-03-02')) business_date")
-    wh.replace_sales_days(first, second, both)
+    wh.replace_sales_days([first, second], both)
     assert wh.mart("f_sales").count() == 2
-    wh.replace_sales_days(first, second, both.where("business_date = date'2026-03-02'"))
+    wh.replace_sales_days([first, second], both.where("business_date = date'2026-03-02'"))
     assert [r["business_date"] for r in wh.mart("f_sales").collect()] == [second]
