@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,14 +19,17 @@ from pyspark.sql import functions as F
 
 from starmart.llm.tables import stored
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+# Quotes count only where an attribute's value begins.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 #: Elements without an end tag, whose content isn't markup, and that stand within a line of text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template".split())
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big br button cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 
+#: Controls, which belong to the text where they stand within a line of it.
+CONTROLS = frozenset(("button", "label"))
 #: Elements and words in class, id or role that mark what isn't article text.
 ASIDE_ELEMENTS = frozenset("aside button canvas dialog footer form head header input label menu nav object select svg video audio".split()) | RAW
 ASIDE_WORDS = frozenset(
@@ -39,11 +43,12 @@ PLAIN_WORDS = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-#: A subtree is part of the template if it stands beside this share of a host's articles, and so many at least.
-TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 8
-#: Subtrees of so many characters are already part of it at this share and number: each language or section of a site may
+#: A subtree is part of the template if it stands beside this share of a host's articles, and so many that it is no mere quotation.
+TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 3
+#: Subtrees of so many characters, other than paragraphs, are already part of it at this share and number: each language or section of a site may
 #: have its own menu. The number is high, as an article may be published again with small changes.
 LONG_SUBTREE, LONG_SHARE, LONG_PAGES = 100, 0.01, 100
+PARAGRAPHS = frozenset("p blockquote pre li dd td".split())
 #: Stands for a subtree that every page has, to count the host's articles.
 EVERY_PAGE = 0
 #: Tasks that the pages of one host are dealt to, at most.
@@ -67,7 +72,11 @@ class Page:
         #: (element, text), or (element, None) where a block begins or ends.
         self.runs: list[tuple[int, str | None]] = []
         open_elements, at = [0], 0
-        while match := _TOKEN.search(source, at):
+        #: How many elements of each name are open.
+        self.open_names: Counter[str] = Counter()
+        # After the last > there are no more tags, only text.
+        last = source.rfind(">")
+        while at <= last and (match := _TOKEN.search(source, at)):
             if match.start() > at:
                 self.runs.append((open_elements[-1], source[at : match.start()]))
             at = match.end()
@@ -84,14 +93,19 @@ class Page:
             if name not in INLINE:
                 self._close_paragraph(open_elements, name, match.start())
             number = len(self.names)
+            before = self.runs[-1] if self.runs else (0, None)
+            in_line = name in CONTROLS and before[0] == open_elements[-1] and bool(before[1] and before[1].strip())
             self.names.append(name)
             self.parents.append(open_elements[-1])
             self.starts.append(match.start())
             self.ends.append(at)
-            self.aside.append(name in ASIDE_ELEMENTS)
-            if "=" in match[3] and name not in ("html", "body") and not self.aside[number]:
+            # A form may hold the whole page, and an article's header its title.
+            self.aside.append(name in ASIDE_ELEMENTS and name != "form" and not in_line and not (name == "header" and self.open_names["article"]))
+            if name == "form":
+                self.named_aside.append(number)
+            elif "=" in match[3] and name not in ("html", "body") and not self.aside[number]:
                 # Headings and sections of an article have ids to link to, made from their titles.
-                titled = name in HEADINGS or name == "section" and any(self.names[n] == "article" for n in open_elements)
+                titled = name in HEADINGS or name == "section" and self.open_names["article"] > 0
                 values = [value.strip("\"'") for key, value in _ATTRIBUTE.findall(match[3]) if not (titled and key.lower() == "id")]
                 if any(names_aside(token) for value in values for token in value.split()):
                     self.named_aside.append(number)
@@ -100,6 +114,7 @@ class Page:
                 at = self.ends[number] = end.end() if end else len(source)
             elif name not in VOID:
                 open_elements.append(number)
+                self.open_names[name] += 1
         if at < len(source):
             self.runs.append((open_elements[-1], source[at:]))
         for number in open_elements:
@@ -141,23 +156,31 @@ class Page:
 
     def _close(self, open_elements: list[int], name: str, start: int, end: int) -> None:
         """End the last open element of that name, and those in it where its end tag starts."""
+        if not self.open_names[name]:
+            return
         for depth in range(len(open_elements) - 1, 0, -1):
             if self.names[open_elements[depth]] == name:
                 for number in open_elements[depth + 1 :]:
                     self.ends[number] = start
                 self.ends[open_elements[depth]] = end
-                del open_elements[depth:]
+                self._end_from(open_elements, depth)
                 return
 
+    def _end_from(self, open_elements: list[int], depth: int) -> None:
+        self.open_names.subtract(self.names[number] for number in open_elements[depth:])
+        del open_elements[depth:]
+
     def _close_paragraph(self, open_elements: list[int], name: str, start: int) -> None:
         """A block ends an open paragraph, and a list item the one before."""
         ended = "li" if name == "li" else "p"
+        if not self.open_names[ended]:
+            return
         for depth in range(len(open_elements) - 1, 0, -1):
             open_name = self.names[open_elements[depth]]
             if open_name == ended:
                 for number in open_elements[depth:]:
                     self.ends[number] = start
-                del open_elements[depth:]
+                self._end_from(open_elements, depth)
                 return
             if open_name not in INLINE:
                 return
@@ -208,7 +231,8 @@ def site_templates(pages: DataFrame) -> DataFrame:
                 page = Page(source)
                 hashes = page.hashes()
                 article = next((hashes[page.names.index(root)] for root in ("article", "main", "body") if root in page.names), hashes[0])
-                long = {subtree: end - start >= LONG_SUBTREE for subtree, start, end in zip(hashes, page.starts, page.ends)}
+                long = {subtree: end - start >= LONG_SUBTREE and name not in PARAGRAPHS
+                        for subtree, name, start, end in zip(hashes, page.names, page.starts, page.ends)}
                 found += [(host, subtree, article, is_long) for subtree, is_long in (long | {EVERY_PAGE: False}).items()]
             yield pd.DataFrame(found, columns=["host", "subtree", "article", "long"])
 
@@ -226,7 +250,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of every page: page_id, url, text (one block a line) and n_chars, its code points.
 
     Character references are decoded and white space within a block is one space. A page without html or
-    without an article's text has an empty text; one without a host in its url has no template. Repeated rows are all kept.
+    without an article's text has an empty text; one without a host in its url has no template. Repeated rows are all kept;
+    an empty table gives no rows; other columns are ignored.
     """
 
     def text(sources: pd.Series, templates: pd.Series) -> pd.Series:
@@ -236,6 +261,6 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     copies = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("_part")
     templates = site_templates(pages).select(F.col("host").alias("_host"), "template", copies)
     part = F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS))
-    joined = pages.join(templates, (host_of() == F.col("_host")) & (part == F.col("_part")), "left")
+    joined = pages.select("page_id", "url", "html").join(templates, (host_of() == F.col("_host")) & (part == F.col("_part")), "left")
     found = joined.select("page_id", "url", F.pandas_udf(text, "string")("html", "template").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))

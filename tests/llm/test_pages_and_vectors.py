@@ -1,5 +1,7 @@
 """Operators on pages and embeddings, against plain versions over small rows made up for the tests."""
 
+import time
+
 import numpy as np
 
 from starmart.llm.pages import Page, extract_pages
@@ -31,6 +33,46 @@ def test_teasers_do_not_replace_the_main_text():
     assert Page(f"<article>{body}</article><div>Menu</div>").text(frozenset()) == "The long text that this page is about."
 
 
+def plain(source):
+    return Page(source).text(frozenset())
+
+
+def test_what_holds_the_article_is_kept():
+    assert plain("<body><form action=/><div><h1>Title</h1><p>The whole page stands in a form.</p></div></form>") == "Title\nThe whole page stands in a form."
+    assert plain("<article><h1>A</h1><p>The text of the article.</p><form><label>Name</label><input></form></article>") == "A\nThe text of the article."
+    assert plain("<header>Site</header><article><header><h1>Title</h1></header><p>Text.</p></article>") == "Title\nText."
+
+
+def test_controls_within_a_sentence_are_words():
+    assert plain("<p>Press <button>OK</button> to <label>go</label> on.</p><button>Share</button>") == "Press OK to go on."
+
+
+def test_quotes_outside_values_are_text():
+    assert plain("<p class=it's>Hello world. It's good</p>") == "Hello world. It's good"
+    assert plain("""<p title=5">Five inches</p><p title='a > b' class = "x">Next</p>""") == "Five inches\nNext"
+
+
+def test_long_broken_pages_take_little_time():
+    started = time.process_time()
+    assert len(plain("<a " * 350_000)) > 1_000_000
+    plain("<b>" * 100_000 + "</i>" * 100_000 + "<div></div>" * 50_000)
+    assert time.process_time() - started < 10
+
+
+def test_odd_tables_of_pages(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/1", "<p>One", "x", 2)] * 2, "page_id long, url string, html string, template string, _part int")
+    assert [tuple(r) for r in extract_pages(pages).collect()] == [(1, "http://a.example/1", "One", 3)] * 2
+    assert extract_pages(pages.where("false")).count() == 0
+
+
+def test_quoted_paragraphs_are_no_template(spark):
+    quoted = "This long passage is quoted by many of the articles, though not by most of them, and belongs to each of their texts."
+    story = lambda i: "".join(f"<p>{text}</p>" for text in ([quoted] if i % 3 == 0 else []) + [f"Story {i} is told here."])
+    rows = [(i, f"http://site.example/{i}", f"<body>{story(i)}</body>") for i in range(330)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sum(r["text"].startswith(quoted) for r in found) == 110
+
+
 def test_site_template_is_removed(spark):
     page = "<body><div>Welcome to our site</div><p>Story {}</p></body>"
     rows = [(i, "http://Site.example/" + str(i), page.format(i)) for i in range(12)] + [(20, "http://other.example", page.format(20)), (21, None, None), (22, "http://site.example", "")]
