@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import facts, reports, returning, sketches
+from starmart.operators import as_of, facts, reports, returning, sketches
 from starmart.operators.cleaning import staged_lines
 from starmart.schemas import ACTIVITY, ORDERS, RESEARCH
 from starmart.session import new_work_dir
@@ -185,3 +185,24 @@ def predict_returning_customers(spark: SparkSession, root: str, cut_off: dt.date
     """Every customer known before the cut-off with the learned chance to buy again within four weeks."""
     wh = Warehouse(spark, new_work_dir(spark, "returning-customers"))
     return returning.returning_customers(wh.materialize("buying_days", returning.buying_days(_orders(spark, root))), cut_off)
+
+
+def sales_by_item_name(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly item sales under the name that the item carried at the time of sale, beside its current name."""
+    wh = Warehouse(spark, new_work_dir(spark, "named-sales"))
+    columns = ["file_id", "line_no", "item_id", "item_name", "date_time", "status", "quantity", "payment_amount"]
+    return as_of.sales_by_item_name(wh.materialize("orders", _orders(spark, root).select(*columns)))
+
+
+def revenue_by_last_action(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and revenue per day, credited to the customer's last activity within the week before."""
+    return as_of.revenue_by_last_action(_orders(spark, root), staged_lines(FeedTables(spark, root), ACTIVITY))
+
+
+def approx_item_buyers_spans(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Approximate distinct buyers per item over the last 30, 90 and 365 days at each month's end.
+
+    The sketches per day and item are stored in the warehouse first; the report, like one for any other span, reads only them.
+    """
+    wh = Warehouse(spark, warehouse or new_work_dir(spark, "buyer-sketches"))
+    return sketches.buyers_over_spans(wh.materialize("item_day_buyers", sketches.item_day_buyers(_orders(spark, root))))

@@ -60,3 +60,24 @@ def heavy_hitter_items(orders: DataFrame, threshold: float = 0.01) -> DataFrame:
     return (per_item.where(F.col("item_id").isNotNull())
             .select("item_id", share.alias("share"))
             .where(F.col("share") >= threshold))
+
+
+def item_day_buyers(orders: DataFrame, registers_log2: int = 14) -> DataFrame:
+    """A sketch of the buyers of each item on each day with shipped lines. Sketches merge, so they answer for any span of days."""
+    lines = orders.where((F.col("status") == SHIPPED) & F.col("date_time").isNotNull())
+    return lines.groupBy(line_date().alias("day"), "item_id").agg(F.hll_sketch_agg("customer_id", registers_log2).alias("buyers"))
+
+
+def buyers_over_spans(daily: DataFrame, spans: tuple[int, ...] = (30, 90, 365)) -> DataFrame:
+    """Approximate distinct buyers per item over the last days up to each month's end, from daily sketches alone.
+
+    ``daily`` is what :func:`item_day_buyers` gives, best read from where it is stored. An item has a row for every month's end
+    with sales of any item, if it was sold in the longest span before it.
+    """
+    ends = daily.select(F.last_day("day").alias("month_end")).distinct()
+    inside = (F.col("day") <= F.col("month_end")) & (F.col("day") > F.date_sub("month_end", max(spans)))
+    # A day counts for the month's ends of the next year at most, which are few, so they are listed with each day first.
+    days = daily.select("day").distinct().join(F.broadcast(ends), inside)
+    estimates = [F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("day") > F.date_sub("month_end", n), F.col("buyers")))), F.lit(0))
+                 .cast("bigint").alias(f"buyers_{n}d") for n in spans]
+    return daily.join(F.broadcast(days), "day").groupBy("month_end", "item_id").agg(*estimates)

@@ -60,3 +60,18 @@ def test_heavy_hitters(spark, request, which):
     for k, share in got.items():
         assert true_share[k] >= 0.005
         assert abs(share - true_share[k]) <= 0.001
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_item_buyers_spans(spark, request, which):
+    root = request.getfixturevalue(which)
+    _, exact = duckdb_rows(root, PREFIX + """
+        , shipped AS (SELECT item_id, customer_id, CAST(date_time AS DATE) AS day FROM staged_orders WHERE status = 'shipped' AND date_time IS NOT NULL)
+        SELECT month_end, item_id, count(DISTINCT customer_id) FILTER (day > month_end - 30),
+               count(DISTINCT customer_id) FILTER (day > month_end - 90), count(DISTINCT customer_id)
+        FROM shipped JOIN (SELECT DISTINCT last_day(day) AS month_end FROM shipped) ON day <= month_end AND day > month_end - 365
+        GROUP BY ALL""")
+    exact = {r[:2]: r[2:] for r in exact}
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in reports.approx_item_buyers_spans(spark, root).collect()}
+    assert set(got) == set(exact)
+    assert all(within(estimate, count) for key in exact for estimate, count in zip(got[key], exact[key]))
