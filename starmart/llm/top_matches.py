@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.whole_scores import first_places, whole, whole_scores
+
 #: Vectors whose lists one task holds, and queries that it answers.
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 1024
 #: Shares of the lists after which the bounds are compared, and how many vectors for each wanted one may be left.
@@ -46,15 +48,13 @@ def best_of_block(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k:
     lists, found = np.sort(vectors, axis=0), []
 
     def settle(query: int, left: np.ndarray) -> None:
-        scores = vectors[left] @ queries[query]
-        if len(left) > k:
-            reach = scores >= np.partition(scores, len(left) - k)[len(left) - k]
-            left, scores = left[reach], scores[reach]
-        best = np.lexsort((ids[left], -scores))[:k]
-        found.extend((query, int(left[i]), int(scores[i])) for i in best)
+        scores = whole_scores(queries[query : query + 1], vectors[left])[0]
+        found.extend((query, int(left[i]), int(scores[i])) for i in first_places(scores, ids[left], k))
 
     waiting = np.arange(len(queries))
-    for depth in DEPTHS if len(vectors) > LEFT * k else ():
+    # Bounds are sums of doubles, which are exact only up to some size; beyond it every list is read to the end.
+    exact = vectors.shape[1] * np.abs(vectors).max() * np.abs(queries).max() < 2.0**53
+    for depth in DEPTHS if exact and len(vectors) > LEFT * k else ():
         lower, upper = bounds(queries[waiting], vectors, lists, max(1, int(depth * len(vectors))))
         enough = np.partition(lower, len(vectors) - k, axis=1)[:, len(vectors) - k]
         can_reach = upper >= enough[:, None]
@@ -76,10 +76,12 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
     """The k vectors with the highest scores for each query: query_id, rank (from 1), vec_id, score.
 
     Both tables have vec_id and embedding, whose components become floor(scale * x). A vector isn't matched with its own
-    vec_id, nor with one of another length. Vectors that are null, empty or hold null or non-finite components take no part.
-    Ties go to the smaller vec_id. Queries and vectors meet in blocks of bounded size.
+    vec_id, nor with one of another length. Vectors that are null, empty or hold null or non-finite components take no part,
+    nor do rows without a vec_id. Of rows that repeat a vec_id the one with the smallest vector counts; scores beyond a bigint
+    are held at its ends; an empty table gives no rows. Ties go to the smaller vec_id. Queries and vectors meet in blocks of bounded size.
     """
-    rows = [t.where(finite("embedding") & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("bigint"), "embedding", F.size("embedding").alias("width")) for t in (vectors, queries)]
+    usable = [t.where(finite("embedding") & F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("bigint").alias("vec_id")) for t in (vectors, queries)]
+    rows = [t.agg(F.min("embedding").alias("embedding")).withColumn("width", F.size("embedding")) for t in usable]
     sizes = [max(1, -(-t.count() // most)) for t, most in zip(rows, (BLOCK_VECTORS, BLOCK_QUERIES))]
 
     def dealt(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
@@ -89,10 +91,9 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(block) or not len(asked):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        whole = lambda table: np.floor(scale * np.stack(table["embedding"].to_numpy()).astype(np.float64))
         ids, query_ids = block["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
         # One more than wanted, as a query may find itself.
-        found = best_of_block(whole(asked), whole(block), ids, k + 1)
+        found = best_of_block(whole(asked["embedding"], scale), whole(block["embedding"], scale), ids, k + 1)
         return pd.DataFrame([(query_ids[q], ids[v], score) for q, v, score in found], columns=["query_id", "vec_id", "score"])
 
     keys = ("width", "block", "query_block")

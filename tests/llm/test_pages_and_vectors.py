@@ -121,3 +121,12 @@ def test_near_vectors_equal_all_cosines(spark):
     expected = linked.sum(axis=1) - 1
     assert (links <= expected).all() and links.sum() >= 0.9 * expected.sum()
     assert all(found[r[0]]["kept"] and found[r[0]]["n_links"] == 0 for r in ODD)
+
+
+def test_top_matches_of_repeated_and_huge_vectors(spark):
+    rows = [(1, [1.0, 2.0], 0)] * 8 + [(i, [float(i), 1.0], 0) for i in range(2, 9)] + [(20, [1e30, 0.0], 0), (21, [-1e30, 0.0], 0), (None, [5.0, 5.0], 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = [tuple(r) for r in top_matches(table, table.where("vec_id in (1, 20)")).orderBy("query_id", "rank").collect()]
+    # All scores of the huge query are held at the largest bigint, so ids decide.
+    assert [r[:3] for r in found] == [(1, i + 1, v) for i, v in enumerate((20, 8, 7, 6, 5))] + [(20, i, i) for i in range(1, 6)]
+    assert top_matches(table.where("false"), table).count() == 0
