@@ -47,9 +47,9 @@ def best_of_block(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k:
     """(query, vector, score) of each query's k best vectors, ties going to smaller ids. All are positions."""
     lists, found = np.sort(vectors, axis=0), []
 
-    def settle(query: int, left: np.ndarray) -> None:
-        scores = whole_scores(queries[query : query + 1], vectors[left])[0]
-        found.extend((query, int(left[i]), int(scores[i])) for i in first_places(scores, ids[left], k))
+    def settle(some: np.ndarray, left: np.ndarray) -> None:
+        for query, scores in zip(some.tolist(), whole_scores(queries[some], vectors[left])):
+            found.extend((query, int(left[i]), int(scores[i])) for i in first_places(scores, ids[left], k))
 
     waiting = np.arange(len(queries))
     # Bounds are sums of doubles, which are exact only up to some size; beyond it every list is read to the end.
@@ -60,12 +60,12 @@ def best_of_block(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k:
         can_reach = upper >= enough[:, None]
         done = can_reach.sum(axis=1) <= LEFT * k
         for at in np.flatnonzero(done):
-            settle(int(waiting[at]), np.flatnonzero(can_reach[at]))
+            settle(waiting[at : at + 1], np.flatnonzero(can_reach[at]))
         waiting = waiting[~done]
         if not len(waiting):
             break
-    for query in waiting:  # read to the end, every score is known
-        settle(int(query), np.arange(len(vectors)))
+    for at in range(0, len(waiting), 64):  # read to the end, every score is known
+        settle(waiting[at : at + 64], np.arange(len(vectors)))
     return found
 
 
