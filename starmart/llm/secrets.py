@@ -8,6 +8,7 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,6 +67,14 @@ TOKEN_RULES = (
 
 REDACTED = "[secret]"
 
+#: Matches whose places are added up together. Adding to a list copies it, so long lists are made of blocks.
+BLOCK = 512
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of a value that it needs for many elements; the value is worked out only once."""
+    return F.transform(F.array(value), use)[0]
+
 
 def trigram_postings(documents: DataFrame, wanted: list[str]) -> DataFrame:
     """(trigram, doc_id) for each wanted trigram that a whole text holds, in either case."""
@@ -111,6 +120,7 @@ def spans_of(rule: Rule) -> Column:
         F.regexp_extract_all("text", pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all("text", pattern, F.lit(rule.group)).alias("part"),
     )
+    none, zero = F.array().cast(span), F.lit(0).cast("bigint")
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
@@ -119,9 +129,22 @@ def spans_of(rule: Rule) -> Column:
         counts = F.coalesce(F.length(pair["part"]) >= max(1, rule.least), F.lit(False))
         return F.struct(end.alias("at"), F.when(counts, F.concat(state["spans"], found)).otherwise(state["spans"]).alias("spans"))
 
-    none = F.array().cast(span)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-    return F.when(F.col("text").rlike(rule.pattern), F.aggregate(pairs, start, add, lambda state: state["spans"])).otherwise(none)
+    def add_block(state: Column, block: Column) -> Column:
+        blocks = lambda inner: F.struct(inner["at"].alias("at"), F.concat(state["blocks"], F.array(inner["spans"])).alias("blocks"))
+        return F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("spans")), add, blocks)
+
+    def in_blocks(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK))
+        blocks = F.transform(firsts, lambda first: F.slice(pairs, first, F.lit(BLOCK)))
+        start = F.struct(zero.alias("at"), F.array().cast(f"array<{span}>").alias("blocks"))
+        return F.aggregate(blocks, start, add_block, lambda state: F.flatten(state["blocks"]))
+
+    return F.when(F.col("text").rlike(rule.pattern), once(pairs, in_blocks)).otherwise(none)
+
+
+def placed(order: int) -> Callable[[Column], Column]:
+    """A span with its rule's number behind its start, to sort by."""
+    return lambda s: F.struct(s["start"], F.lit(order).alias("rule"), s["end"], s["kind"])
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + TOKEN_RULES) -> DataFrame:
@@ -140,7 +163,7 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + TO
         if rule.kind in indexed:
             candidate = F.col("doc_id").isNull() | F.coalesce(F.array_contains("_kinds", rule.kind), F.lit(False))
             spans = F.when(candidate, spans).otherwise(F.array().cast("array<struct<start:bigint,end:bigint,kind:string>>"))
-        found.append(F.transform(spans, lambda s, order=order: F.struct(s["start"], F.lit(order).alias("rule"), s["end"], s["kind"])))
+        found.append(F.transform(spans, placed(order)))
     ordered = F.transform(F.array_sort(F.concat(*found)), lambda s: F.struct(s["start"], s["end"], s["kind"]))
     return joined.withColumn("secrets", F.coalesce(ordered, F.array().cast("array<struct<start:bigint,end:bigint,kind:string>>"))).drop("_candidate", "_kinds")
 
@@ -161,14 +184,20 @@ def secret_report(documents: DataFrame, base: tuple[Rule, ...] = BASE_RULES, mor
 
 
 def redacted(text: Column, secrets: Column) -> Column:
-    """The text with every span of secrets replaced by a mark; spans that overlap share one."""
+    """The text with every span of secrets replaced by a mark; spans that overlap share one.
+
+    With starts and ends sorted apart, all earlier spans have ended before the n-th start exactly if the end before it in
+    order has. What lies between those two places stays. Places are cut from four bytes a letter, so
+    that none has to be counted from the text's beginning.
+    """
+    starts, ends = F.array_sort(secrets["start"]), F.array_sort(secrets["end"])
+    zero, length = F.lit(0).cast("bigint"), F.length(text).cast("bigint")
+    between = F.arrays_zip(F.concat(F.array(zero), ends).alias("from"), F.concat(starts, F.array(length)).alias("to"))
+    kept = F.filter(between, lambda part: part["from"] <= part["to"])
 
-    def cut(state: Column, span: Column) -> Column:
-        between = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        apart = F.concat(state["done"], between, F.lit(REDACTED))
-        done = F.when(span["start"] >= state["at"], apart).otherwise(state["done"])
-        return F.struct(done.alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
+    def cut(wide: Column) -> Column:
+        # Decoding takes a byte order mark off, so each part gets one to lose.
+        part = lambda p: F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(wide, (p["from"] * 4 + 1).cast("int"), ((p["to"] - p["from"]) * 4).cast("int")))
+        return F.array_join(F.transform(kept, lambda p: F.decode(part(p), "UTF-32")), REDACTED)
 
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("at"))
-    rest = lambda state: F.concat(state["done"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, cut, rest)).otherwise(text)
+    return F.when(F.size(secrets) > 0, once(F.encode(F.make_valid_utf8(text), "UTF-32"), cut)).otherwise(text)

@@ -76,6 +76,20 @@ def test_secrets_equal_regular_expressions(texts):
     assert {r[0] for r in clean} == {"é [secret]", None}
 
 
+def test_many_secrets_in_one_text(texts):
+    # Made-up checksums, more than a block of them, and letters of one to four bytes around them.
+    text = "\ufeff" + "".join(f"é{i}\U0001f600 {'ab12' * 6}{i % 10}z" for i in range(1500))
+    clean = re.sub("[0-9a-f]{24,}", "[secret]", text)
+    found = find_secrets(texts((1, text), (2, "x" * 50))).select("doc_id", F.size("secrets"), redacted(F.col("text"), F.col("secrets")))
+    assert sorted(map(tuple, found.collect())) == [(1, 1500, clean), (2, 0, "x" * 50)]
+
+
+def test_overlapping_secrets_share_a_mark(spark):
+    spans = [(0, 2), (4, 9), (5, 6), (6, 11), (11, 12), (14, 15)]
+    secrets = F.array(*[F.struct(F.lit(a).cast("bigint").alias("start"), F.lit(b).cast("bigint").alias("end")) for a, b in spans])
+    assert spark.range(1).select(redacted(F.lit("abcdefghijklmno"), secrets)).first()[0] == "[secret]cd[secret][secret]mn[secret]"
+
+
 def test_private_keys_are_found_whole(texts):
     # Made-up keys: the lines are random letters.
     draw = random.Random(5)
