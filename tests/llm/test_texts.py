@@ -34,6 +34,44 @@ def test_lines_one_word_apart_repeat_the_earliest(texts):
     assert left == {1: TEN, 2: "\nx", 3: "", 4: "", 5: "", 6: "a b c\na b d", 7: None, 8: "", None: TEN}
 
 
+def test_repeated_lines_equal_all_pairs(texts):
+    """Random lines of 1 to 20 words, each a copy of an earlier one with up to two letters or words changed, or new."""
+    draw = random.Random(11)
+    words = ["a", "be", "sea", "über", "年", "2020", "2021", "company", "rights", "reserved", "é", "I"]
+    lines = []
+    for _ in range(500):
+        line = list(draw.choice(lines)) if lines and draw.random() < 0.7 else list(" ".join(draw.choices(words, k=draw.randint(1, 20))))
+        for _ in range(draw.randint(0, 2)):
+            at = draw.randrange(len(line) + 1)
+            line[at : at + draw.randint(0, 1)] = draw.choice(["", "x", " ", "é", "Y"])
+        lines.append("".join(line))
+
+    def near(a, b):
+        a, b = a.lower().split(), b.lower().split()
+        if (len(a) < 8) != (len(b) < 8):
+            return False
+        if len(a) < 8:
+            a, b = " ".join(a), " ".join(b)
+            if min(len(a), len(b)) < 20:
+                return a == b
+        a, b = sorted((a, b), key=len)
+        return any(a[:i] == b[:i] and (a[i:] == b[i + 1 :] or a[i + 1 :] == b[i + 1 :]) for i in range(len(b)))
+
+    expected = {}
+    for at, line in enumerate(lines):
+        equal = [i for i in range(at) if lines[i].lower().split() == line.lower().split()]
+        first = next(iter(equal), None) if equal else next((i for i in range(at) if near(lines[i], line)), None)
+        if first is not None and line.split():
+            expected[divmod(at, 10)] = divmod(first, 10)
+    docs = texts(*[(i, "\n".join(lines[10 * i : 10 * i + 10])) for i in range(50)])
+    assert {(r[0], r[1]): (r[2], r[3]) for r in repeated_lines(docs).collect()} == expected
+    notice = "Copyright {} Example Company all rights"
+    years = texts((1, notice.format(2020)), (2, notice.format(2021)), (3, "Chapter 1\nChapter 2"), (4, "own\n\n" + notice.format(2020) + "\nlast"))
+    left = {r["doc_id"]: r["text"] for r in without_repeated_lines(years).collect()}
+    assert left == {1: notice.format(2020), 2: "", 3: "Chapter 1\nChapter 2", 4: "own\n\nlast"}
+    assert without_repeated_lines(texts()).count() == 0
+
+
 def test_near_duplicates_equal_all_pairs(texts):
     words = [f"w{i}" for i in range(60)]
     rows = [(i, " ".join(words[: 40 + i])) for i in range(20)] + [(30, " ".join(reversed(words))), (31, "A b"), (32, "a  B"), (33, None), (34, " ")]
