@@ -75,7 +75,8 @@ def new_rows(candidates: DataFrame, existing: DataFrame, key: str, table: str =
              stats: tuple[int, int] | None = None) -> DataFrame:
     """Candidates that ``NOT IN`` admits against the dimension's existing keys.
 
-    ``stats`` may pass the dimension's :func:`key_stats` when already known.
+    ``stats`` may pass the dimension's :func:`key_stats` when already known.  Keys of a dimension
+    that is kept in buckets of its key stay where they are; only the candidates are shuffled.
     """
     n, nn = stats if stats is not None else key_stats(existing, key)
     if n == 0:

@@ -19,6 +19,10 @@ complete does a single small file name that folder as the table's.  Readers see
 rows until then, also after a write that stopped halfway.  A :class:`Warehouse` looks up the current
 folders once and keeps to them, so that it reads one state throughout; open a new one for each run.
 
+A dimension too large to broadcast is kept in buckets of its key. Looking for new keys then
+moves only the day's candidates; each bucket is read where it is needed. A dimension that outgrows its buckets is
+dealt into at least twice as many, so that over time each row is rewritten a few times at most.
+
 Staging writes are rebalanced by (batch date, shard) slot, so a slot is
 usually one file while adaptive execution still splits a slot that holds a
 large share of the rows, and files are sorted by event time inside, so a filter
@@ -38,6 +42,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.joins import BROADCAST_ROW_LIMIT
 from starmart.schemas import FEEDS, MART_SCHEMAS, RESEARCH, staging_schema
 
 LEDGER_SCHEMA = T.StructType([
@@ -76,6 +81,8 @@ CURRENT_SCHEMA = T.StructType([
     T.StructField("continues", T.BooleanType()),
     T.StructField("upto", T.DateType()),
     T.StructField("switched_seq", T.LongType()),
+    T.StructField("bucket_key", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
 ])
 
 
@@ -89,10 +96,14 @@ def _day(d) -> str:
 
 
 class Warehouse:
-    """Staging and mart tables of one warehouse folder."""
+    """Staging and mart tables of one warehouse folder.
+
+    ``bucket_rows`` is how many rows of a dimension one bucket may hold, and a dimension without buckets.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_rows: int = BROADCAST_ROW_LIMIT):
         self.spark = spark
+        self.bucket_rows = bucket_rows
         self.root = root.rstrip("/")
 
         self._switches: dict[str, list[Row]] | None = None
@@ -113,14 +124,17 @@ class Warehouse:
     def new_folder(self, table: str) -> str:
         return f"{self.root}/versions/{table}-{uuid.uuid4().hex[:12]}"
 
-    def switch(self, table: str, folder: str, continues: bool = False, upto=None) -> None:
+    def switch(self, table: str, folder: str, continues: bool = False, upto=None,
+               bucket_key: str | None = None, buckets: int | None = None) -> None:
         """Let a completely written folder count as the table from now on.
 
         One file is written, which appears as a whole or not at all. ``continues`` says that earlier folders still
-        hold part of the table's state, and ``upto`` up to which batch date it covers staging.
+        hold part of the table's state, and ``upto`` up to which batch date it covers staging. ``bucket_key`` and
+        ``buckets`` say how the folder's files are dealt, if they are.
         """
         self.versions(table)
-        row = Row(table_name=table, folder=folder.removeprefix(f"{self.root}/"), continues=continues, upto=upto, switched_seq=time.time_ns())
+        row = Row(table_name=table, folder=folder.removeprefix(f"{self.root}/"), continues=continues, upto=upto,
+                  switched_seq=time.time_ns(), bucket_key=bucket_key, buckets=buckets)
         values = [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in CURRENT_SCHEMA.fields]
         self.spark.range(1).select(*values).coalesce(1).write.mode("append").parquet(f"{self.root}/versions/_current")
         self._add_version(row)
@@ -161,8 +175,26 @@ class Warehouse:
         elif table != "f_customer_retention":
             fields.append(T.StructField("loaded_on", T.DateType()))
         schema = T.StructType(fields)
+        if bucketed := self._bucketed(table):
+            self.spark.catalog.refreshTable(bucketed)
+            return self.spark.table(bucketed)
         return self._read(self.mart_path(table), schema)
 
+    def _bucketed(self, table: str) -> str | None:
+        """The catalog's name of a dimension that is kept in buckets."""
+        current = self.versions(table)[-1:]
+        if not current or not current[0]["buckets"]:
+            return None
+        return self._register_bucketed(table, f"{self.root}/{current[0]['folder']}", current[0]["bucket_key"], current[0]["buckets"])
+
+    def _register_bucketed(self, table: str, folder: str, key: str, buckets: int) -> str:
+        """Tell the session's catalog how a folder's files are dealt, which Parquet files don't say themselves."""
+        name = "starmart_" + folder.rsplit("/", 1)[-1].replace("-", "_")
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MART_SCHEMAS[table].fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, loaded_on date) USING parquet "
+                       f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{folder}'")
+        return name
+
     def ledger(self) -> DataFrame:
         return self._read(self.ledger_path(), LEDGER_SCHEMA)
 
@@ -237,8 +269,27 @@ class Warehouse:
 
     def append_dimension(self, table: str, rows: DataFrame, ds) -> None:
         cols = MART_SCHEMAS[table].fieldNames()
-        (rows.select(*cols, F.lit(_day(ds)).cast("date").alias("loaded_on"))
-         .write.mode("append").parquet(self.mart_path(table)))
+        rows = rows.select(*cols, F.lit(_day(ds)).cast("date").alias("loaded_on"))
+        if bucketed := self._bucketed(table):
+            current = self.versions(table)[-1]
+            rows.repartition(current["buckets"], current["bucket_key"]).write.insertInto(bucketed)
+        else:
+            rows.write.mode("append").parquet(self.mart_path(table))
+
+    def deal_dimension(self, table: str, key: str, n_rows: int) -> None:
+        """Deal a dimension of ``n_rows`` rows into more buckets if it has outgrown those it has."""
+        current = self.versions(table)[-1:]
+        buckets = (current[0]["buckets"] if current else None) or 1
+        if n_rows <= buckets * self.bucket_rows:
+            return
+        while n_rows > buckets * self.bucket_rows:
+            buckets *= 2
+        # Room to grow: the next deal is due at twice the rows.
+        buckets *= 2
+        folder = self.new_folder(table)
+        name = self._register_bucketed(table, folder, key, buckets)
+        self.mart(table).repartition(buckets, key).write.insertInto(name)
+        self.switch(table, folder, bucket_key=key, buckets=buckets)
 
     def write_dimension(self, table: str, rows: DataFrame) -> None:
         """Replace a dimension with ``rows``, which carry their ``loaded_on`` date."""
