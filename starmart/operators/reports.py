@@ -288,22 +288,42 @@ def duplicate_uniq_ids(lines: DataFrame) -> DataFrame:
                  F.max("b1").alias("last_batch_date")))
 
 
+# Items of a basket that are paired in one go: at most this many times as many rows from one row.
+BASKET_BLOCK = 256
+
+
+def basket_pairs(baskets: DataFrame) -> DataFrame:
+    """Each two items of a basket once, the smaller first, with the basket's ``customers``.
+
+    ``items`` is sorted and without repeats. It is cut into blocks, and every two blocks meet in a row of their own. These
+    rows are dealt to a fixed number of tasks, since adaptive execution would judge them by their bytes and put
+    them together again.
+    """
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = F.sequence(F.lit(1), F.size("items"), F.lit(BASKET_BLOCK))
+    blocks = F.transform(cuts, lambda at: F.slice("items", at, F.lit(BASKET_BLOCK)))
+    dealt = (baskets.where(F.size("items") > 1).select("customers", blocks.alias("blocks"))
+             .select("customers", "blocks", F.posexplode("blocks").alias("at", "block"))
+             .select("customers", "block", F.explode(F.slice("blocks", F.col("at") + 1, F.size("blocks"))).alias("later"))
+             .repartition(tasks, "block", "later"))
+    return (dealt.select("customers", "later", F.explode("block").alias("item_id"))
+            .select("item_id", F.explode("later").alias("other_item_id"), "customers").where("item_id < other_item_id"))
+
+
 def items_bought_together(orders: DataFrame, top: int = 10) -> DataFrame:
     """Per item, the other items whose buyers overlap most with its own.
 
     The overlap is the share of customers who bought both among those who bought either. Customers with
     the same items are counted as one basket first. A basket holds each item of the catalogue once at
     most, so one customer's pairs don't grow with their orders, and pairs are summed before the shuffle.
+    A large basket's pairs are made in many tasks.
     """
     bought = (shipped(orders).where("customer_id is not null and item_id is not null")
               .select("customer_id", "item_id").distinct())
     baskets = (bought.groupBy("customer_id").agg(F.sort_array(F.collect_list("item_id")).alias("items"))
                .groupBy("items").agg(F.count(F.lit(1)).alias("customers")))
     buyers = baskets.select(F.explode("items").alias("item_id"), "customers").groupBy("item_id").agg(F.sum("customers").alias("buyers"))
-    first = baskets.where(F.size("items") > 1).select("items", "customers", F.posexplode("items").alias("place", "item_id"))
-    rest = F.slice("items", F.col("place") + 2, F.size("items"))
-    pairs = (first.select("item_id", F.explode(rest).alias("other_item_id"), "customers")
-             .groupBy("item_id", "other_item_id").agg(F.sum("customers").alias("shared_buyers")))
+    pairs = basket_pairs(baskets).groupBy("item_id", "other_item_id").agg(F.sum("customers").alias("shared_buyers"))
     both = F.inline(F.array(F.struct("item_id", "other_item_id", "shared_buyers"),
                             F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id"), "shared_buyers")))
     others = buyers.select(F.col("item_id").alias("other_item_id"), F.col("buyers").alias("other_buyers"))

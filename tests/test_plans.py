@@ -1,8 +1,10 @@
 """Plan shape: no Python UDFs or cartesian products, pruned scans, map-side limits."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.jobs import calendar, files, reports
+from starmart.operators.reports import basket_pairs
 
 JOBS = [reports.customer_retention_weekly, reports.customer_retention_weekly_by_year,
         reports.weekly_item_sales, reports.top_items_weekly, reports.customer_order_history,
@@ -42,3 +44,14 @@ def test_retention_reads_the_lines_once(spark, sf001):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert final.count("order_log_rows") + final.count("ReusedExchange") <= 1
+
+
+def test_large_basket_is_paired_in_many_tasks(spark):
+    items = list(range(0, 3 * 1500, 3))
+    baskets = spark.createDataFrame([(items, 2), ([1, 4], 5), ([7], 9), ([], 1)], "items array<bigint>, customers bigint")
+    pairs = basket_pairs(baskets).withColumn("task", F.spark_partition_id())
+    by_task = pairs.groupBy("task").agg(F.count("*").alias("pairs")).collect()
+    total = len(items) * (len(items) - 1) // 2 + 1
+    assert sum(r["pairs"] for r in by_task) == total == pairs.select("item_id", "other_item_id").distinct().count()
+    assert len(by_task) > 4 and max(r["pairs"] for r in by_task) < total / 2
+    assert pairs.where("customers = 5").select("item_id", "other_item_id").collect() == [(1, 4)]
