@@ -2,9 +2,10 @@
 
 import random
 
-from starmart.llm.quality import best_quantile, score_quality, text_features
+from starmart.llm.quality import best_quantile, good_from, preference_pairs, score_quality, text_features
 
 import numpy as np
+from pyspark.sql import functions as F
 
 WORDS = "a river runs past the old mill where people of the village meet on summer evenings to talk sing and eat bread with cheese".split()
 
@@ -46,3 +47,16 @@ def test_quantile_with_the_fewest_errors():
 
 def test_features_of_marks_and_letters():
     assert len(text_features(None)) == len(text_features("Ünï çödé \U0001f600 文字")) == 10
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    """Of 90,000 labelled documents each meets one of the other kind, also the many of the frequent kind."""
+    rows = spark.range(90_000).select(F.col("id").alias("doc_id"), (F.col("id") % 3 > 0).cast("int").alias("quality"), F.array(F.col("id").cast("double")).alias("features"))
+    pairs = preference_pairs(rows, {0: 30_000, 1: 60_000})
+    met = pairs.agg(F.count_distinct("better"), F.count_distinct("worse"), F.count("*")).first()
+    assert tuple(met) == (60_000, 30_000, 4 * 60_000)
+
+
+def test_bound_counts_all_labelled_documents(spark):
+    rows = spark.range(50_000).select((F.col("id") >= 20_000).cast("int").alias("quality"), F.array(F.col("id") / 50_000).alias("features"))
+    assert abs(good_from(rows, F.col("features")[0], np.array([1.0])) - 0.4) < 1e-4
