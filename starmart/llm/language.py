@@ -2,7 +2,7 @@
 
 Every letter has a random vector of +1 and -1. A run of three letters is bound into one vector by
 multiplying the letters' vectors, each rotated by its place in the run; a text is the bundle (sum)
-of the vectors of its runs, and a language the bundle of its sample texts. A text gets the language
+of the vectors of its runs, and a language the bundle of all its labelled texts. A text gets the language
 whose profile has the largest cosine with its own.
 """
 
@@ -13,6 +13,8 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +22,15 @@ UNDETERMINED = "und"
 DIMENSIONS = 1024
 #: Letters share this many vectors by code point; 0 stands for anything between words.
 LETTER_VECTORS = 251
-#: Texts of a language that its profile is learned from, about.
-SAMPLE_TEXTS = 2000
+#: Texts are added up in whole parts of their length-one vectors, so that the sums don't depend on the order.
+PARTS = 1 << 20
 #: A text is unlike a language below this share of the median score that the language's texts of about its length reach.
 #: Unrelated letters stay under it, and texts that repeat a single word don't.
 LEAST_SHARE = 0.2
 #: Lengths are told apart by powers of two of letters, from 16 to 1024; shorter texts say too little to be judged.
 SHORTEST, LONGEST = 5, 11
-#: Excerpts of a length that its median needs, and texts they are cut from, about.
-LEAST_EXCERPTS, EXCERPT_TEXTS = 10, 1000
+#: Excerpts of a length that its median needs.
+LEAST_EXCERPTS = 10
 
 
 @cache
@@ -75,43 +77,35 @@ def text_vector(text: str | None) -> np.ndarray | None:
     return bundle
 
 
-def learn_profiles(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> dict[str, np.ndarray]:
-    """A unit vector for each value of lang, from about `sample_texts` of its texts.
+def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
+    """A unit vector for each value of lang, from all of its texts.
 
-    The sample is drawn by a hash of doc_id, so it is the same on every run. Rows without a
-    language or without letters teach nothing.
+    Rows without a language or without letters teach nothing.
     """
-    labelled = labelled.where("lang is not null and text is not null")
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    if not counts:
-        return {}
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_texts / n))])
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                if (vector := text_vector(text)) is not None:
+                if (vector := text_vector(text)) is not None and vector.any():
                     # Each text weighs the same, however long it is.
-                    sums[lang] = sums.get(lang, 0) + vector.astype(np.float64) / np.linalg.norm(vector)
-        yield pd.DataFrame({"lang": list(sums), "bundle": [v.tolist() for v in sums.values()]})
+                    sums[lang] = sums.get(lang, 0) + np.rint(vector * (PARTS / np.linalg.norm(vector).astype(np.float64)))
+        yield pd.DataFrame({"lang": list(sums), "bundle": [v.tolist() for v in sums.values()]}, dtype=object)
 
-    sample = labelled.where(place < share[F.col("lang")]).select("lang", "text").repartition(8)
-    profiles: dict[str, np.ndarray] = {}
-    for row in sample.mapInPandas(bundle, "lang string, bundle array<double>").collect():
-        profiles[row["lang"]] = profiles.get(row["lang"], 0) + np.array(row["bundle"])
+    texts = labelled.where("lang is not null and text is not null").select("lang", "text")
+    bundles = texts.mapInPandas(bundle, "lang string, bundle array<double>")
+    sums = bundles.groupBy("lang").agg(Summarizer.sum(array_to_vector("bundle")).alias("bundle"))
+    profiles = {row["lang"]: row["bundle"].toArray() for row in sums.collect()}
     return {lang: v / np.linalg.norm(v) for lang, v in sorted(profiles.items()) if v.any()}
 
 
 def least_scores(labelled: DataFrame, profiles: dict[str, np.ndarray]) -> dict[int, float]:
     """The score below which a text is unlike every language, by length class.
 
-    It follows from the scores of excerpts of labelled texts, which should not be those that the profiles were learned
-    from. Lengths of which there are too few excerpts have the bound of the next shorter ones, if any.
+    It follows from the scores of excerpts of all labelled texts, which should not be those that the profiles were
+    learned from. Lengths of which there are too few excerpts have the bound of the next shorter ones, if any.
     """
     labelled = labelled.where(F.col("lang").isin(list(profiles)) & F.col("text").isNotNull())
-    share = min(1.0, EXCERPT_TEXTS / max(1, labelled.count()))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,9 +117,10 @@ def least_scores(labelled: DataFrame, profiles: dict[str, np.ndarray]) -> dict[i
                         found.append((length, float(profiles[lang] @ vector / np.linalg.norm(vector))))
             yield pd.DataFrame(found, columns=["length", "score"]).astype({"length": "int32", "score": "float64"})
 
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    scores = labelled.where(place < share).select("lang", "text").mapInPandas(score, "length int, score double")
-    medians = scores.groupBy("length").agg(F.percentile_approx("score", 0.5).alias("median"), F.count("*").alias("excerpts"))
+    scores = labelled.select("lang", "text").mapInPandas(score, "length int, score double")
+    # Equal scores are counted first, so that the median of any number of excerpts needs little memory.
+    counts = scores.groupBy("length", F.round("score", 4).alias("score")).agg(F.count("*").alias("n"))
+    medians = counts.groupBy("length").agg(F.percentile("score", 0.5, F.col("n")).alias("median"), F.sum("n").alias("excerpts"))
     known = {row["length"]: LEAST_SHARE * row["median"] for row in medians.where(F.col("excerpts") >= LEAST_EXCERPTS).collect()}
     least: dict[int, float] = {}
     for length in range(SHORTEST, LONGEST + 1):

@@ -8,7 +8,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from starmart.llm.language import identify_languages
+from starmart.llm.language import identify_languages, learn_profiles, least_scores, text_vector
 from starmart.llm.licences import scan_licences
 from starmart.llm.lines import repeated_lines, without_repeated_lines
 from starmart.llm.near_duplicates import near_duplicates
@@ -176,6 +176,22 @@ def test_languages_are_told_apart(texts, spark):
     assert {r["lang_pred"] for r in identify_languages(docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
 
 
+def test_all_texts_of_a_language_are_learned_from(texts, spark):
+    """One text among 6,000 counts as much as any other, in the profile and in the bounds."""
+    import numpy as np
+
+    common, other = "the cat sat on the mat", "quick brown foxes jump"
+    docs = texts(*[(i, common) for i in range(3000)], *[(i, other) for i in range(3000, 6000)]).withColumn("lang", F.lit("en"))
+    vectors = [v / np.linalg.norm(v) for v in map(text_vector, (common, other))]
+    whole = lambda a, b: (v := a * vectors[0] + b * vectors[1]) / np.linalg.norm(v)
+    assert np.allclose(learn_profiles(docs)["en"], whole(1, 1), atol=1e-6)
+    assert np.allclose(learn_profiles(docs.where("doc_id < 3001"))["en"], whole(3000, 1), atol=1e-6)
+    # Just over half of the excerpts are of the first text, so the median is its score.
+    profile = {"en": vectors[0]}
+    assert abs(least_scores(docs.where("doc_id < 5999"), profile)[5] - 0.2) < 1e-4
+    assert least_scores(docs.where("doc_id > 0"), profile)[5] < 0.15
+
+
 def test_licence_notices(texts):
     docs = texts((1, "x ALL rights, reserved. all rights reserved"), (2, "Licensed under CC BY-NC 4.0."), (3, "rights all reserved public license"),
                  (4, "Released under the MIT License."), (5, None), (6, "GNU General Public License, version 3"))
