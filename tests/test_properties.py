@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators import facts
-from starmart.operators.cleaning import first_line_per_key
+from starmart.operators.cleaning import first_line_per_key, repeated_keys
 from tests.compare import normalized
 
 LINE = T.StructType([
@@ -80,3 +80,14 @@ def test_first_line_per_key_brute_force(spark, keys):
             seen.add((fid, uid))
             want.append((fid, line))
     assert got == sorted(want)
+
+
+def test_only_lines_with_a_repeated_key_are_compared(spark):
+    """Files with and without keys, null keys, and a line that comes twice."""
+    rows = [(1, i, f"k{i}", True) for i in range(50)] + [(1, 60, "k7", True), (1, 61, None, True), (1, 62, None, True), (1, 8, "k8", True)]
+    rows += [(2, i, None, False) for i in range(50)] + [(2, 9, None, False), (3, 1, "k7", True), (3, 2, None, True)]
+    lines = spark.createDataFrame(rows, "file_id long, line_no long, uniq_id string, has_uniq_id boolean")
+    repeated = repeated_keys(lines)
+    assert repeated.count() == 4
+    first = [sorted(map(tuple, first_line_per_key(lines, keys).select("file_id", "line_no").collect())) for keys in (None, repeated)]
+    assert first[0] == first[1] and len(first[0]) == 51 + 50 + 2
