@@ -23,7 +23,7 @@ DIMENSIONS = 1024
 #: Letters share this many vectors by code point; 0 stands for anything between words.
 LETTER_VECTORS = 251
 #: Texts are added up in whole parts of their length-one vectors, so that the sums don't depend on the order.
-PARTS = 1 << 20
+PARTS = 1 << 32
 #: A text is unlike a language below this share of the median score that the language's texts of about its length reach.
 #: Unrelated letters stay under it, and texts that repeat a single word don't.
 LEAST_SHARE = 0.2
